@@ -76,7 +76,12 @@ def is_valid_event() -> Column:
 
 def reject_reason() -> Column:
     """First reason a Bronze row is refused, or NULL when it is valid."""
-    malformed = F.json_object_keys(F.col("value").cast("string")).isNull()
+    # Python-style NaN literals are accepted by the event parser but not by the strict
+    # object test, so a row is malformed only when nothing parsed and it is not an object.
+    nothing = F.lit(True)
+    for c in EVENT_SCHEMA.fieldNames():
+        nothing = nothing & F.col(c).isNull()
+    malformed = nothing & F.json_object_keys(F.col("value").cast("string")).isNull()
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
         missing = missing | F.col(c).isNull()
