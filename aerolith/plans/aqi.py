@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
 from aerolith.functions.parse import iso_instant, minute_or_iso_instant
-from aerolith.operators.arrival import flag_late
+from aerolith.operators.arrival import bucket_width_micros, flag_late
 from aerolith.operators.dedup import keep_first
+from aerolith.session import materialize
 from aerolith.schemas import (
     BRONZE_COLUMNS,
     ENVELOPE_COLUMNS,
@@ -45,7 +46,11 @@ def parse_messages(messages: DataFrame, ingestion_ts: Column | None = None) -> D
     """
     ev = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
     stamp = ingestion_ts if ingestion_ts is not None else F.current_timestamp()
-    parsed = messages.select(*ENVELOPE_COLUMNS, "value", ev.alias("_e"))
+    # The one-element generator keeps the parsed struct whole: extracting its fields from
+    # a plain projection lets the optimizer split it into one pruned parse per field.
+    parsed = messages.select(
+        *ENVELOPE_COLUMNS, "value", F.inline(F.array(F.struct(ev.alias("_e"))))
+    )
     cols = []
     for name in BRONZE_COLUMNS:
         if name == "ingestion_timestamp":
@@ -59,6 +64,17 @@ def parse_messages(messages: DataFrame, ingestion_ts: Column | None = None) -> D
     return parsed.select(*ENVELOPE_COLUMNS, "value", *cols)
 
 
+def materialized_bronze(messages: DataFrame) -> DataFrame:
+    """Parsed Bronze rows (envelope kept) written once as Parquet to the checkpoint folder.
+
+    Bronze is a stored layer: later steps read it several times (lateness, dedup,
+    metrics), and reading it back is far cheaper than parsing every message again. The
+    raw value is replaced by its ``reason`` of refusal (NULL for a valid row).
+    """
+    parsed = parse_messages(messages)
+    return materialize(parsed.withColumn("reason", reject_reason()).drop("value"), "aqi-bronze")
+
+
 def bronze_table(messages: DataFrame) -> DataFrame:
     """The 16 Bronze columns only."""
     return parse_messages(messages).select(*BRONZE_COLUMNS)
@@ -95,10 +111,17 @@ def reject_reason() -> Column:
     )
 
 
+def arrival_bucket_width(messages: DataFrame) -> int:
+    """Bucket width for lateness, sized from the (cheap, columnar) arrival times."""
+    return bucket_width_micros(messages.select("broker_ts"), "broker_ts")
+
+
 def flag_lateness(
     valid: DataFrame, carried_max: Column | None = None, width_micros: int | None = None
 ) -> DataFrame:
     """Valid rows with ``late`` and ``watermark`` columns (arrival-order running maximum)."""
+    if width_micros is None:
+        width_micros = arrival_bucket_width(valid)
     return flag_late(
         valid,
         "timestamp_utc",
@@ -123,12 +146,12 @@ def silver_from_bronze(bronze: DataFrame) -> DataFrame:
 
 
 def silver_table(messages: DataFrame) -> DataFrame:
-    return silver_from_bronze(parse_messages(messages))
+    return silver_from_bronze(materialized_bronze(messages))
 
 
 def late_events(messages: DataFrame) -> DataFrame:
     """Distinct message positions holding a valid row dropped as late."""
-    flagged = flag_lateness(parse_messages(messages).where(is_valid_event()))
+    flagged = flag_lateness(materialized_bronze(messages).where(is_valid_event()))
     return (
         flagged.where(F.col("late"))
         .select("topic", "partition", "offset", "event_id", "timestamp_utc", "broker_ts", "watermark")

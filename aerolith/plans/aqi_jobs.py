@@ -111,7 +111,7 @@ def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
     messages = _messages(spark, root)
-    parsed = aqi.parse_messages(messages)
+    parsed = aqi.materialized_bronze(messages)
     silver_rows = aqi.silver_from_bronze(parsed)
     return aqi_reports.layer_counts(parsed, silver_rows, aqi.facts(silver_rows))
 
@@ -135,25 +135,20 @@ def station_staleness(spark: SparkSession, root: str, as_of: datetime | None = N
 def stream_metrics(spark: SparkSession, root: str) -> DataFrame:
     """One row of run totals; messages = malformed + missing_key + bad_measure + late
     + duplicates + silver_rows."""
-    parsed = aqi.parse_messages(_messages(spark, root)).persist()
-    try:
-        reasons = parsed.select(aqi.reject_reason().alias("reason")).agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.count_if(F.col("reason") == "malformed").alias("malformed"),
-            F.count_if(F.col("reason") == "missing_key").alias("missing_key"),
-            F.count_if(F.col("reason") == "bad_measure").alias("bad_measure"),
-        ).first()
-        flagged = aqi.flag_lateness(parsed.where(aqi.is_valid_event())).persist()
-        late = flagged.agg(
-            F.count_if(F.col("late")).alias("late"), F.count_if(~F.col("late")).alias("on_time")
-        ).first()
-        silver_rows = aqi.silver_candidates(flagged).select(*aqi.SILVER_AQI_COLUMNS).persist()
-        n_silver = silver_rows.count()
-        n_fact = aqi.facts(silver_rows).count()
-        flagged.unpersist()
-        silver_rows.unpersist()
-    finally:
-        parsed.unpersist()
+    parsed = aqi.materialized_bronze(_messages(spark, root))
+    reasons = parsed.select("reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
+        F.count_if(F.col("reason") == "missing_key").alias("missing_key"),
+        F.count_if(F.col("reason") == "bad_measure").alias("bad_measure"),
+    ).first()
+    flagged = aqi.flag_lateness(parsed.where(aqi.is_valid_event())).persist()
+    late = flagged.agg(F.count_if(F.col("late")).alias("late"), F.count_if(~F.col("late")).alias("on_time")).first()
+    silver_rows = aqi.silver_candidates(flagged).select(*aqi.SILVER_AQI_COLUMNS).persist()
+    n_silver = silver_rows.count()
+    n_fact = aqi.facts(silver_rows).count()
+    flagged.unpersist()
+    silver_rows.unpersist()
     row = (
         reasons["messages"],
         reasons["malformed"],

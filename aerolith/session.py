@@ -40,3 +40,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (``checkpoint``) so later stages do not recompute it."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint root and read it back.
+
+    Unlike ``checkpoint``, the copy is columnar, so later scans read only the columns
+    they use and get statistics-based filter pushdown.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
