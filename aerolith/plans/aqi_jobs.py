@@ -175,3 +175,7 @@ def event_build(spark: SparkSession, root: str, source: str = aqi_events.DEFAULT
 def poll_rejects(spark: SparkSession, root: str) -> DataFrame:
     return aqi_events.poll_rejects(read_table(spark, root, "aqi_polls"), read_table(spark, root, "aqi_stations"))
 
+
+
+def minute_trend(spark: SparkSession, root: str) -> DataFrame:
+    return aqi_reports.minute_trend(silver(spark, root))

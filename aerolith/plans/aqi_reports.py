@@ -257,3 +257,23 @@ def station_staleness(silver: DataFrame, stations: DataFrame, as_of: datetime |
         "last_event",
         F.when(F.col("last_event").isNotNull(), silent).cast("long").alias("minutes_silent"),
     )
+
+
+def minute_trend(silver: DataFrame) -> DataFrame:
+    """Per city and one-minute window [start, start + 1 minute): readings, mean and peak AQI.
+
+    This is the final state of the streaming job ``aerolith.streaming.aqi.start_minute_trend``
+    once every window has closed.
+    """
+    return (
+        silver.groupBy("city", F.window("timestamp_utc", "1 minute").alias("w"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("us_aqi").alias("avg_aqi"), F.max("us_aqi").alias("max_aqi"))
+        .select(
+            "city",
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "readings",
+            "avg_aqi",
+            "max_aqi",
+        )
+    )

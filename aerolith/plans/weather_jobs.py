@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolith.plans import weather, weather_reports, weather_star
+from aerolith.session import materialize
 from aerolith.sources.tables import read_table
 
 
@@ -212,3 +214,36 @@ def daily_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def temperature_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return weather_reports.temperature_percentiles_approx(silver_build(spark, root))
+
+
+def daily_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the landed increments day by day, each as its own daily run.
+
+    The first run loads the backfill documents into the stored facts. Each later run adds
+    the increments fetched at the next fetch time and upserts only the Silver rows of the
+    partitions those increments touch; as stored raw values win, a refetch never replaces
+    an hour already stored. The fact table is written back after every run, which keeps
+    each plan short. The final table equals one daily run over all documents (ids of
+    inserted keys may differ).
+    """
+    w = inputs(spark, root)
+    weather_star.validate_registry(w.sites)
+    backfill = w.series.where(F.col("fetch_kind") == "backfill")
+    increments = w.series.where(F.col("fetch_kind") != "backfill")
+    facts = materialize(weather_star.load_facts(w.facts, weather.silver_rows(backfill, w.manifests)), "weather-catchup")
+    # One small row per landed fetch time: the schedule of daily runs.
+    fetch_times = [r[0] for r in increments.select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    for fetched_at in fetch_times:
+        landed = w.series.where((F.col("fetch_kind") == "backfill") | (F.col("fetched_at") <= F.lit(fetched_at)))
+        touched = increments.where(F.col("fetched_at") == F.lit(fetched_at)).select("location_id", "year").distinct()
+        silver = weather.silver_rows(landed.join(touched, ["location_id", "year"], "left_semi"), w.manifests)
+        facts = materialize(weather_star.load_facts(facts, silver), "weather-catchup")
+    weather_star.enforce_gate(
+        weather_star.gold_gate(
+            weather_star.dim_location(w.sites),
+            weather_star.dim_time(facts),
+            weather_star.dim_date(facts),
+            facts,
+        )
+    )
+    return facts
