@@ -11,11 +11,9 @@ never for per-fact rows.
 
 from __future__ import annotations
 
-import sys
 import unicodedata
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +28,6 @@ def clean_value(value: str | None) -> str | None:
     return " ".join(folded.split())
 
 
-# Ship this module's code with the UDF so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
 @F.pandas_udf(T.StringType())
 def _clean_text_udf(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None or v is pd.NA else clean_value(v))
