@@ -2,8 +2,8 @@
 
 Rows are hash-partitioned into a fixed number of partitions. The per-partition counts
 (one small row per partition) give each partition an offset, and a row's id is the
-offset plus its index inside the partition. Counts are deterministic for a deterministic
-input, so ids are unique; which row gets which id within a partition is not fixed.
+offset plus its index inside the partition (rows sorted by key). Counts are deterministic
+for a deterministic input, so ids are unique, and the same input gets the same ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ def assign_ids(
     df: DataFrame, keys: Sequence[str], start: int, id_col: str, num_partitions: int
 ) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... (dense and unique) to every row."""
-    parts = df.repartition(num_partitions, *keys)
+    # Sorting inside each partition makes the ids repeatable for the same input.
+    parts = df.repartition(num_partitions, *keys).sortWithinPartitions(*keys)
     counts = parts.groupBy(F.spark_partition_id().alias("pid")).count().collect()
     by_pid = {r["pid"]: r["count"] for r in counts}
     offsets, running = [], start

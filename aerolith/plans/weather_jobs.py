@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolith.plans import weather, weather_reports, weather_star
 from aerolith.session import materialize
-from aerolith.sources.tables import read_table
+from aerolith.sources.tables import overwrite_partitions, read_table, write_changed_partitions
 
 
 @dataclass
@@ -247,3 +247,26 @@ def daily_catchup(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return facts
+
+
+def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date = weather.DEFAULT_AS_OF) -> dict:
+    """The daily job with its writes: request list, raw partitions and manifests, Silver,
+    dimensions and facts, each rewriting only partitions whose content changed; the gate
+    fails the run before any Gold write. Returns run metrics (partitions rewritten)."""
+    w = inputs(spark, root)
+    run = daily_run(w, as_of)
+    run.plan.write.mode("overwrite").parquet(f"{warehouse}/fetch_requests")
+    metrics = {}
+    metrics["raw"] = write_changed_partitions(run.appended, f"{warehouse}/raw", ["location_id", "year"])
+    manifests = weather.appended_manifests(run.appended, w.manifests, F.lit(None).cast("string"))
+    metrics["manifests"] = write_changed_partitions(manifests, f"{warehouse}/manifests", ["location_id", "year"])
+    silver = run.silver.sortWithinPartitions("location_id", "timestamp")
+    metrics["silver"] = write_changed_partitions(silver, f"{warehouse}/silver", ["location_id", "year"])
+    for name, dim in (("dim_location", run.dim_location), ("dim_date", run.dim_date), ("dim_time", run.dim_time)):
+        metrics[name] = write_changed_partitions(dim.withColumn("_all", F.lit(0)), f"{warehouse}/{name}", ["_all"])
+    facts = run.facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
+    metrics["facts"] = write_changed_partitions(facts, f"{warehouse}/fact_weather_hourly", ["month_key"])
+    spark.createDataFrame(sorted(metrics.items()), "table string, partitions_rewritten bigint").write.mode(
+        "overwrite"
+    ).parquet(f"{warehouse}/run_metrics")
+    return metrics

@@ -30,3 +30,58 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def _read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+
+
+def _fingerprints(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Per partition: row count and two order-free aggregates of row hashes."""
+    from pyspark.sql import functions as F
+
+    cols = [F.col(c) for c in df.columns if c not in partition_by]
+    h = F.xxhash64(*cols)
+    return df.groupBy(*partition_by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(h, F.lit(2147483647))).alias("s"),
+        F.bit_xor(F.hash(*cols)).alias("x"),
+    )
+
+
+def write_changed_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    """Rewrite only the partitions whose rows differ from what is stored; returns how many.
+
+    Partitions absent from ``df`` are left alone. A second write of the same rows
+    rewrites nothing.
+    """
+    from pyspark.sql import functions as F
+
+    stored = _read_or_none(df.sparkSession, path)
+    if stored is None:
+        changed = df.select(*partition_by).distinct()
+    else:
+        mine = _fingerprints(df, partition_by)
+        theirs = _fingerprints(stored.select(*df.columns), partition_by)
+        theirs = theirs.select(*partition_by, *[F.col(c).alias(f"o_{c}") for c in ("n", "s", "x")])
+        joined = mine.join(theirs, list(partition_by), "left")
+        changed = joined.where(
+            ~(F.col("n").eqNullSafe(F.col("o_n")) & F.col("s").eqNullSafe(F.col("o_s")) & F.col("x").eqNullSafe(F.col("o_x")))
+        ).select(*partition_by)
+    keys = changed.collect()  # one small row per changed partition
+    if not keys:
+        return 0
+    cond = None
+    for k in keys:
+        term = None
+        for c in partition_by:
+            t = F.col(c).eqNullSafe(F.lit(k[c]))
+            term = t if term is None else term & t
+        cond = term if cond is None else cond | term
+    overwrite_partitions(df.where(cond), path, partition_by)
+    return len(keys)

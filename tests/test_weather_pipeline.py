@@ -194,3 +194,15 @@ def test_missing_hours_and_completeness_agree(spark, small):
     expected_hours = span.agg(F.sum("h")).first()[0]
     assert expected_hours == silver.count() + gaps
     assert days.agg(F.sum("hours_present")).first()[0] == silver.count()
+
+
+def test_written_run_is_idempotent(spark, small):
+    from aerolith.session import scratch_path
+
+    warehouse = scratch_path(spark, "weather-warehouse")
+    first = weather_jobs.write_daily_run(spark, small, warehouse)
+    assert first["facts"] > 0 and first["silver"] > 0
+    second = weather_jobs.write_daily_run(spark, small, warehouse)
+    assert all(v == 0 for v in second.values()), second
+    stored = spark.read.parquet(f"{warehouse}/fact_weather_hourly").drop("month_key")
+    assert stored.count() == weather_jobs.daily_run_facts(spark, small).count()
