@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them."""
+"""SQL statements (DuckDB dialect) of what some jobs return, used to test them."""
 
 from __future__ import annotations
 
