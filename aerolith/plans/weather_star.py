@@ -249,12 +249,16 @@ def apply_snapshots(facts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
 
 
 def gold_gate(dim_loc: DataFrame, dim_hours: DataFrame, dim_dates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Row counts and key uniqueness of the loaded star, as (check, observed, passed)."""
     spark = facts.sparkSession
     locations = dim_loc.count()
     hours = dim_hours.count()
-    n_facts = facts.count()
-    dup = facts.groupBy(*KEY).count().where(F.col("count") > 1).count()
     dates = dim_dates.count()
+    per_key = facts.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
+    fact_stats = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("facts"), F.count_if(F.col("_n") > 1).alias("dup")
+    ).first()
+    n_facts, dup = int(fact_stats["facts"]), int(fact_stats["dup"])
     rows = [
         ("locations", locations, locations > 0),
         ("hours", hours, hours == 24),
