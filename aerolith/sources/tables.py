@@ -73,15 +73,12 @@ def write_changed_partitions(df: DataFrame, path: str, partition_by: Sequence[st
         changed = joined.where(
             ~(F.col("n").eqNullSafe(F.col("o_n")) & F.col("s").eqNullSafe(F.col("o_s")) & F.col("x").eqNullSafe(F.col("o_x")))
         ).select(*partition_by)
-    keys = changed.collect()  # one small row per changed partition
-    if not keys:
-        return 0
-    cond = None
-    for k in keys:
-        term = None
-        for c in partition_by:
-            t = F.col(c).eqNullSafe(F.lit(k[c]))
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    overwrite_partitions(df.where(cond), path, partition_by)
-    return len(keys)
+    # One small row per changed partition; the set is bounded by the partition count.
+    changed = changed.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by]).persist()
+    n_changed = changed.count()
+    if n_changed:
+        cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by]
+        rows = df.join(F.broadcast(changed), cond, "left_semi")
+        overwrite_partitions(rows, path, partition_by)
+    changed.unpersist()
+    return n_changed
