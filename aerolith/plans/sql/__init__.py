@@ -1,7 +1,6 @@
 """SQL statements (DuckDB dialect) of what some jobs return, used to test them.
 
-Statements may refer to the building blocks ``aqi_valid_events``, ``aqi_prior_max``,
-``aqi_silver`` and ``aqi_fact``; ``statement`` puts the ones a statement needs in front
+Statements may refer to the building blocks listed in ``BLOCKS``; ``statement`` puts the ones a statement needs in front
 of it as common table expressions, so the result runs over the landed tables alone.
 """
 
@@ -13,7 +12,16 @@ from pathlib import Path
 FOLDER = Path(__file__).resolve().parent
 
 # Building blocks in dependency order. The fact is Silver with a known location and source.
-BLOCKS = ["aqi_valid_events", "aqi_prior_max", "aqi_silver", "aqi_fact"]
+BLOCKS = [
+    "aqi_valid_events",
+    "aqi_prior_max",
+    "aqi_silver",
+    "aqi_fact",
+    "weather_document_status",
+    "weather_partition_completeness",
+    "weather_snapshot_runs",
+    "weather_snapshot_results",
+]
 FACT = (
     "SELECT * FROM aqi_silver WHERE city IS NOT NULL AND latitude IS NOT NULL "
     "AND longitude IS NOT NULL AND source IS NOT NULL"
@@ -48,4 +56,7 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in FOLDER.glob("*.sql") if p.stem not in BLOCKS)
+    """Statements of job results (building blocks that are also results included)."""
+    blocks_only = {"aqi_valid_events", "aqi_prior_max", "aqi_silver", "weather_document_status",
+                   "weather_snapshot_runs", "weather_snapshot_results"}
+    return sorted(p.stem for p in FOLDER.glob("*.sql") if p.stem not in blocks_only)
