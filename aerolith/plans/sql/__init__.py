@@ -19,8 +19,12 @@ BLOCKS = [
     "aqi_fact",
     "weather_document_status",
     "weather_partition_completeness",
+    "weather_silver_measures",
+    "weather_fact_load",
     "weather_snapshot_runs",
     "weather_snapshot_results",
+    "weather_snapshot_silver",
+    "weather_daily_then_snapshots",
 ]
 FACT = (
     "SELECT * FROM aqi_silver WHERE city IS NOT NULL AND latitude IS NOT NULL "
@@ -58,5 +62,5 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     """Statements of job results (building blocks that are also results included)."""
     blocks_only = {"aqi_valid_events", "aqi_prior_max", "aqi_silver", "weather_document_status",
-                   "weather_snapshot_runs", "weather_snapshot_results"}
+                   "weather_snapshot_runs", "weather_snapshot_results", "weather_daily_then_snapshots"}
     return sorted(p.stem for p in FOLDER.glob("*.sql") if p.stem not in blocks_only)

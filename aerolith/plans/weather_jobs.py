@@ -53,12 +53,13 @@ class DailyRun:
 
 def daily_run(w: WeatherInputs, as_of: date = weather.DEFAULT_AS_OF, check_gate: bool = True) -> DailyRun:
     """Registry check, plan, partition append, Silver, dimensions, fact upsert and gate."""
-    weather_star.validate_registry(w.sites)
+    loc = weather_star.dim_location(w.sites)  # validates the registry first
     plan = weather.backfill_plan(w.sites, w.series, w.manifests, as_of)
     appended = weather.append_partitions(w.series)
-    silver = weather.silver_rows(w.series, w.manifests)
-    loc = weather_star.dim_location(w.sites)
-    facts = weather_star.load_facts(w.facts, silver)
+    # Silver and the merged facts are stored layers; writing them once keeps the
+    # id assignment, dimensions and gate from recomputing them.
+    silver = weather.require_rows(materialize(weather.silver_rows(w.series, w.manifests), "weather-silver"), "Silver rows")
+    facts = materialize(weather_star.load_facts(w.facts, silver), "weather-facts")
     dates = weather_star.dim_date(silver, w.facts)
     hours = weather_star.dim_time(w.facts)
     gate = weather_star.gold_gate(loc, hours, dates, facts)
