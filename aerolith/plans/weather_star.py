@@ -29,6 +29,18 @@ from aerolith.schemas import (
 )
 
 KEY = ["location_id", "timestamp"]
+
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("weather_id", T.LongType()),
+        T.StructField("location_id", T.LongType()),
+        T.StructField("date_key", T.IntegerType()),
+        T.StructField("time_key", T.IntegerType()),
+        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("data_granularity", T.StringType()),
+    ]
+    + [T.StructField(m, T.IntegerType() if m == "weather_code" else T.DoubleType()) for m in MEASURES]
+)
 HISTORICAL = "historical"
 REALTIME = "realtime"
 ID_PARTITIONS = 64

@@ -94,3 +94,31 @@ def test_catchup_equals_single_run(spark, small):
     assert stepwise.groupBy("weather_id").count().where("count > 1").count() == 0
     stepwise = stepwise.drop("weather_id")
     assert once.exceptAll(stepwise).count() == 0 and stepwise.exceptAll(once).count() == 0
+
+
+def test_snapshot_stream_equals_batch(spark, small):
+    from aerolith.plans import weather_star
+    from aerolith.streaming import weather as weather_streams
+
+    base = scratch_path(spark, "snapshot-stream")
+    landing, paths = f"{base}/landing", weather_streams.WeatherPaths(f"{base}/lake")
+    snapshots = read_table(spark, small, "weather_snapshots")
+    sites = read_table(spark, small, "weather_sites")
+    facts = read_table(spark, small, "hourly_facts")
+    cut = snapshots.agg(F.percentile_approx(F.unix_micros("run_ts"), 0.5)).first()[0]
+    first = snapshots.where(F.unix_micros("run_ts") <= cut)
+    second = snapshots.where(F.unix_micros("run_ts") > cut)
+    for part in (first, second):
+        part.write.mode("append").parquet(landing)
+        time.sleep(0.01)
+        weather_streams.start_snapshots(spark, landing, paths, sites, facts).awaitTermination()
+    streamed = spark.read.parquet(paths.table("fact_weather_hourly")).drop("month_key")
+    batch = weather_jobs.snapshot_run(spark, small)
+    keys = ["location_id", "timestamp"]
+    assert streamed.count() == batch.count()
+    assert streamed.drop("weather_id").exceptAll(batch.drop("weather_id")).count() == 0
+    stored_ids = facts.select(*keys, "weather_id")
+    assert streamed.join(stored_ids, keys + ["weather_id"]).count() == facts.count()
+    assert streamed.groupBy("weather_id").count().where("count > 1").count() == 0
+    silver = spark.read.parquet(paths.table("silver_snapshots"))
+    assert silver.count() == weather_star.snapshot_silver(snapshots, sites).count()
