@@ -36,7 +36,8 @@ def _read_or_none(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        # A missing table, or a created one that holds no rows yet, reads as absent.
+        if any(m in str(err) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 

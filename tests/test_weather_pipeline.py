@@ -206,3 +206,17 @@ def test_written_run_is_idempotent(spark, small):
     assert all(v == 0 for v in second.values()), second
     stored = spark.read.parquet(f"{warehouse}/fact_weather_hourly").drop("month_key")
     assert stored.count() == weather_jobs.daily_run_facts(spark, small).count()
+
+
+def test_table_creation_is_idempotent(spark):
+    from aerolith.plans import ddl
+    from aerolith.session import scratch_path
+
+    base = scratch_path(spark, "ddl")
+    created = ddl.create_all(spark, f"{base}/weather", f"{base}/aqi")
+    assert len(created) == 10
+    assert ddl.create_all(spark, f"{base}/weather", f"{base}/aqi") == []
+    schema = ddl.weather_star_tables(spark)["fact_weather_hourly"].schema
+    facts = spark.read.schema(schema).parquet(f"{base}/weather/fact_weather_hourly")
+    assert facts.drop("month_key").columns == FACT_COLUMNS and facts.count() == 0
+    assert spark.read.parquet(f"{base}/aqi/tables/silver").count() == 0
