@@ -263,6 +263,8 @@ def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date
     metrics["manifests"] = write_changed_partitions(manifests, f"{warehouse}/manifests", ["location_id", "year"])
     silver = run.silver.sortWithinPartitions("location_id", "timestamp")
     metrics["silver"] = write_changed_partitions(silver, f"{warehouse}/silver", ["location_id", "year"])
+    weather.silver_rejects(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_quarantine")
+    weather.silver_metrics(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_metrics")
     for name, dim in (("dim_location", run.dim_location), ("dim_date", run.dim_date), ("dim_time", run.dim_time)):
         metrics[name] = write_changed_partitions(dim.withColumn("_all", F.lit(0)), f"{warehouse}/{name}", ["_all"])
     facts = run.facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))

@@ -99,14 +99,9 @@ def dim_date(*timestamps: DataFrame, existing: DataFrame | None = None) -> DataF
     return type1_upsert(existing, dim, ["date_key"]) if existing is not None else dim
 
 
-def dim_time(facts: DataFrame | None = None) -> DataFrame:
-    """The 24 hours of the day; hours used by ``facts`` are validated to lie in 0-23."""
-    spark = facts.sparkSession if facts is not None else None
-    if spark is None:
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+def dim_time(facts: DataFrame) -> DataFrame:
+    """The 24 hours of the day, for the star that ``facts`` belongs to."""
+    hours = facts.sparkSession.range(24).select(F.col("id").cast("int").alias("hour"))
     return hour_dimension(hours, "hour")
 
 
