@@ -10,6 +10,10 @@ stream would run in one task, so the running maximum is computed in two levels:
    (one row per bucket; its size is bounded by the bucket count, which we choose).
 2. Inside a bucket, an ordered window gives the running maximum up to the row.
 
+A burst that puts many more rows than that into one bucket would make one large window
+partition, so buckets holding more than twice the target are split into finer time units
+(the list of such buckets comes from a per-bucket count, a table of one row per bucket).
+
 Rows sharing the full arrival key are copies of one message; including them in the
 window frame does not change the late flag, because a row is never more than
 ``lateness`` before itself.
@@ -17,6 +21,7 @@ window frame does not change the late flag, because a row is never more than
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +46,27 @@ def bucket_width_micros(
     return max(1_000_000, int(span * rows_per_bucket / n))
 
 
+def arrival_units(
+    df: DataFrame, arrival_col: str, width_micros: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> Column:
+    """Ordered unit number of each row: its bucket, or a finer slice of an overfull one."""
+    micros = F.unix_micros(F.col(arrival_col))
+    bucket = F.floor(micros / F.lit(width_micros))
+    heavy = (
+        df.groupBy(bucket.alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 2 * rows_per_bucket)
+        .collect()
+    )
+    if not heavy:
+        return bucket
+    split = max(math.ceil(r["n"] / rows_per_bucket) for r in heavy)
+    split = max(2, min(split, width_micros))
+    offset = micros - bucket * F.lit(width_micros)
+    finer = bucket * F.lit(split) + F.floor(offset * F.lit(split) / F.lit(width_micros))
+    return F.when(bucket.isin([r["b"] for r in heavy]), finer).otherwise(bucket * F.lit(split))
+
+
 def flag_late(
     df: DataFrame,
     event_time: str,
@@ -48,6 +74,7 @@ def flag_late(
     lateness: str = "24 hours",
     width_micros: int | None = None,
     carried_max: Column | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Add ``max_before`` (running maximum event time), ``late`` and ``watermark``.
 
@@ -56,9 +83,9 @@ def flag_late(
     """
     arrival = arrival_order[0]
     if width_micros is None:
-        width_micros = bucket_width_micros(df, arrival)
-    bucket = F.floor(F.unix_micros(F.col(arrival)) / F.lit(width_micros)).alias("_bucket")
-    rows = df.withColumn("_bucket", bucket)
+        width_micros = bucket_width_micros(df, arrival, rows_per_bucket)
+    unit = arrival_units(df, arrival, width_micros, rows_per_bucket)
+    rows = df.withColumn("_bucket", unit)
 
     per_bucket = rows.groupBy("_bucket").agg(F.max(event_time).alias("_bucket_max"))
     prior = per_bucket.select(

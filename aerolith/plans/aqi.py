@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
 from aerolith.functions.parse import iso_instant, minute_or_iso_instant
-from aerolith.operators.arrival import bucket_width_micros, flag_late
+from aerolith.operators.arrival import DEFAULT_ROWS_PER_BUCKET, bucket_width_micros, flag_late
 from aerolith.operators.dedup import keep_first
 from aerolith.session import materialize
 from aerolith.schemas import (
@@ -111,17 +111,15 @@ def reject_reason() -> Column:
     )
 
 
-def arrival_bucket_width(messages: DataFrame) -> int:
-    """Bucket width for lateness, sized from the (cheap, columnar) arrival times."""
-    return bucket_width_micros(messages.select("broker_ts"), "broker_ts")
-
-
 def flag_lateness(
-    valid: DataFrame, carried_max: Column | None = None, width_micros: int | None = None
+    valid: DataFrame,
+    carried_max: Column | None = None,
+    width_micros: int | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Valid rows with ``late`` and ``watermark`` columns (arrival-order running maximum)."""
     if width_micros is None:
-        width_micros = arrival_bucket_width(valid)
+        width_micros = bucket_width_micros(valid.select("broker_ts"), "broker_ts", rows_per_bucket)
     return flag_late(
         valid,
         "timestamp_utc",
@@ -129,6 +127,7 @@ def flag_lateness(
         ALLOWED_LATENESS,
         width_micros=width_micros,
         carried_max=carried_max,
+        rows_per_bucket=rows_per_bucket,
     )
 
 

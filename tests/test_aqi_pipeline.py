@@ -89,6 +89,15 @@ def test_lateness_independent_of_bucket_width(spark, odd):
     wide = aqi.flag_lateness(valid, width_micros=10**15).select(*keys)
     narrow = aqi.flag_lateness(valid, width_micros=3600 * 10**6).select(*keys)
     assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
+    # A tiny target forces overfull buckets to be split into finer units.
+    from aerolith.operators.arrival import arrival_units
+
+    ten_days = 10 * 86400 * 10**6
+    units = valid.select(arrival_units(valid, "broker_ts", ten_days, 50).alias("u")).distinct().count()
+    buckets = valid.select(F.floor(F.unix_micros("broker_ts") / ten_days)).distinct().count()
+    assert units > buckets
+    split = aqi.flag_lateness(valid, width_micros=ten_days, rows_per_bucket=50).select(*keys)
+    assert wide.exceptAll(split).count() == 0 and split.exceptAll(wide).count() == 0
 
 
 def test_stream_metrics_balance(spark, odd):
