@@ -218,25 +218,28 @@ def temperature_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_catchup(spark: SparkSession, root: str) -> DataFrame:
-    """Replay the landed increments day by day, each as its own daily run.
+    """Replay the landed increments day by day, each landed day as its own daily run.
 
     The first run loads the backfill documents into the stored facts. Each later run adds
-    the increments fetched at the next fetch time and upserts only the Silver rows of the
-    partitions those increments touch; as stored raw values win, a refetch never replaces
-    an hour already stored. The fact table is written back after every run, which keeps
-    each plan short. The final table equals one daily run over all documents (ids of
-    inserted keys may differ).
+    the increments fetched on the next landing day and upserts only the Silver rows of
+    the partitions those increments touch. Within a day, as across days, the earlier
+    fetch wins for an hour already stored, so the order of application inside a day does
+    not change the result, and the final table equals one daily run over all documents
+    (ids of inserted keys may differ). The fact table is written back after every run,
+    which keeps each plan short; the loop runs once per landing day, not per document.
     """
     w = inputs(spark, root)
     weather_star.validate_registry(w.sites)
     backfill = w.series.where(F.col("fetch_kind") == "backfill")
-    increments = w.series.where(F.col("fetch_kind") != "backfill")
+    increments = w.series.where(F.col("fetch_kind") != "backfill").withColumn("_day", F.to_date("fetched_at"))
     facts = materialize(weather_star.load_facts(w.facts, weather.silver_rows(backfill, w.manifests)), "weather-catchup")
-    # One small row per landed fetch time: the schedule of daily runs.
-    fetch_times = [r[0] for r in increments.select("fetched_at").distinct().orderBy("fetched_at").collect()]
-    for fetched_at in fetch_times:
-        landed = w.series.where((F.col("fetch_kind") == "backfill") | (F.col("fetched_at") <= F.lit(fetched_at)))
-        touched = increments.where(F.col("fetched_at") == F.lit(fetched_at)).select("location_id", "year").distinct()
+    # One small row per landing day: the schedule of daily runs.
+    days = [r[0] for r in increments.select("_day").distinct().orderBy("_day").collect()]
+    for day in days:
+        landed = w.series.where(
+            (F.col("fetch_kind") == "backfill") | (F.to_date("fetched_at") <= F.lit(day))
+        )
+        touched = increments.where(F.col("_day") == F.lit(day)).select("location_id", "year").distinct()
         silver = weather.silver_rows(landed.join(touched, ["location_id", "year"], "left_semi"), w.manifests)
         facts = materialize(weather_star.load_facts(facts, silver), "weather-catchup")
     weather_star.enforce_gate(

@@ -43,7 +43,6 @@ FACT_SCHEMA = T.StructType(
 )
 HISTORICAL = "historical"
 REALTIME = "realtime"
-ID_PARTITIONS = 64
 
 # --- Registry -------------------------------------------------------------------------
 
@@ -123,8 +122,13 @@ def fact_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(target: DataFrame, source: DataFrame, partitions: int = ID_PARTITIONS) -> DataFrame:
-    """Source rows with ``weather_id`` filled for keys the target lacks (NULL otherwise)."""
+def with_new_ids(target: DataFrame, source: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Source rows with ``weather_id`` filled for keys the target lacks (NULL otherwise).
+
+    ``partitions`` defaults to the session's shuffle parallelism.
+    """
+    if partitions is None:
+        partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     new_keys = source.select(*KEY).join(target.select(*KEY), KEY, "left_anti")
     start = (target.agg(F.max("weather_id")).first()[0] or 0) + 1
     ids = assign_ids(new_keys, KEY, start, "weather_id", partitions)
