@@ -9,7 +9,7 @@ SELECT
     END AS day_period,
     avg(temperature_2m) AS avg_temperature,
     count(temperature_2m) AS readings,
-    count(DISTINCT location_id) AS sites
+    count(DISTINCT CASE WHEN temperature_2m IS NOT NULL THEN location_id END) AS sites
 FROM weather_fact_load
-WHERE minute(timestamp) = 0 AND temperature_2m IS NOT NULL AND location_id IN (SELECT location_id FROM weather_sites)
+WHERE minute(timestamp) = 0 AND location_id IN (SELECT location_id FROM weather_sites)
 GROUP BY ALL

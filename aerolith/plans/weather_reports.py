@@ -47,13 +47,14 @@ def monthly_trends(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 
 def temperature_patterns(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
-    rows = hourly_rows(facts, dim_location).where(F.col("temperature_2m").isNotNull())
+    rows = hourly_rows(facts, dim_location)
+    reading_site = F.when(F.col("temperature_2m").isNotNull(), F.col("location_id"))
     return rows.groupBy(
         F.month("timestamp").alias("month"), day_period(F.hour("timestamp")).alias("day_period")
     ).agg(
         F.avg("temperature_2m").alias("avg_temperature"),
         F.count("temperature_2m").alias("readings"),
-        F.countDistinct("location_id").alias("sites"),
+        F.countDistinct(reading_site).alias("sites"),
     )
 
 
