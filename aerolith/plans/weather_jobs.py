@@ -270,9 +270,33 @@ def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date
     weather.silver_metrics(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_metrics")
     for name, dim in (("dim_location", run.dim_location), ("dim_date", run.dim_date), ("dim_time", run.dim_time)):
         metrics[name] = write_changed_partitions(dim.withColumn("_all", F.lit(0)), f"{warehouse}/{name}", ["_all"])
-    facts = run.facts.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-    metrics["facts"] = write_changed_partitions(facts, f"{warehouse}/fact_weather_hourly", ["month_key"])
+    metrics["facts"] = merge_fact_months(spark, run.silver, w.facts, f"{warehouse}/fact_weather_hourly")
     spark.createDataFrame(sorted(metrics.items()), "table string, partitions_rewritten bigint").write.mode(
         "overwrite"
     ).parquet(f"{warehouse}/run_metrics")
     return metrics
+
+
+def month_key(ts_or_date_key):
+    return (F.col(ts_or_date_key) / 100).cast("int")
+
+
+def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, path: str) -> int:
+    """Upsert Silver into the stored fact table, reading and rewriting only touched months.
+
+    The table is partitioned by ``month_key`` (yyyyMM). Only the months that Silver
+    touches are read (partition pruning on a broadcast list of months) and merged; new ids
+    continue after the largest stored id. When no table is stored yet, ``seed`` (the fact
+    table as it stood before this job) is merged whole.
+    """
+    from aerolith.sources.tables import _read_or_none
+
+    stored = _read_or_none(spark, path)
+    if stored is None:
+        merged = weather_star.load_facts(seed, silver)
+        return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])
+    months = silver.select((F.year("timestamp") * 100 + F.month("timestamp")).cast("int").alias("month_key")).distinct()
+    touched = stored.join(F.broadcast(months), "month_key", "left_semi").drop("month_key")
+    start = (stored.agg(F.max("weather_id")).first()[0] or 0) + 1
+    merged = weather_star.load_facts(touched, silver, id_start=start)
+    return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])

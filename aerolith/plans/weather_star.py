@@ -122,21 +122,29 @@ def fact_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_new_ids(target: DataFrame, source: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_new_ids(
+    target: DataFrame, source: DataFrame, partitions: int | None = None, start: int | None = None
+) -> DataFrame:
     """Source rows with ``weather_id`` filled for keys the target lacks (NULL otherwise).
 
-    ``partitions`` defaults to the session's shuffle parallelism.
+    New ids start after the target's largest id, or at ``start`` when the target is only
+    part of the table. ``partitions`` defaults to the session's shuffle parallelism.
     """
     if partitions is None:
         partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     new_keys = source.select(*KEY).join(target.select(*KEY), KEY, "left_anti")
-    start = (target.agg(F.max("weather_id")).first()[0] or 0) + 1
+    if start is None:
+        start = (target.agg(F.max("weather_id")).first()[0] or 0) + 1
     ids = assign_ids(new_keys, KEY, start, "weather_id", partitions)
     return source.join(ids, KEY, "left")
 
 
 def upsert_facts(
-    target: DataFrame, source: DataFrame, granularity_on_match: str | None, granularity_on_insert: str
+    target: DataFrame,
+    source: DataFrame,
+    granularity_on_match: str | None,
+    granularity_on_insert: str,
+    id_start: int | None = None,
 ) -> DataFrame:
     """Merge fact rows on (location_id, timestamp).
 
@@ -144,7 +152,7 @@ def upsert_facts(
     source's value (NULL included). ``granularity_on_match`` relabels matched rows (None
     keeps the stored label). New keys get a fresh id and ``granularity_on_insert``.
     """
-    src = with_new_ids(target, fact_values(source))
+    src = with_new_ids(target, fact_values(source), start=id_start)
     on_update = {}
     if granularity_on_match is not None:
         on_update["data_granularity"] = F.lit(granularity_on_match)
@@ -158,9 +166,9 @@ def upsert_facts(
     )
 
 
-def load_facts(facts: DataFrame, silver: DataFrame) -> DataFrame:
+def load_facts(facts: DataFrame, silver: DataFrame, id_start: int | None = None) -> DataFrame:
     """Archive upsert: stored labels (even 'realtime') are kept; inserts are 'historical'."""
-    return upsert_facts(with_granularity(facts), silver, None, HISTORICAL)
+    return upsert_facts(with_granularity(facts), silver, None, HISTORICAL, id_start)
 
 
 def with_granularity(facts: DataFrame, default: str = HISTORICAL) -> DataFrame:
