@@ -30,28 +30,46 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 500_000
 
 
-def bucket_width_micros(
-    df: DataFrame, arrival_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> int:
-    """Width of arrival buckets so a bucket holds about ``rows_per_bucket`` rows."""
+def arrival_stats(df: DataFrame, arrival_col: str) -> tuple[int, int | None, int | None]:
+    """Row count and first and last arrival (microseconds), in one small aggregate."""
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.unix_micros(F.col(arrival_col))).alias("lo"),
         F.max(F.unix_micros(F.col(arrival_col))).alias("hi"),
     ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    return stats["n"], stats["lo"], stats["hi"]
+
+
+def width_for(n: int, lo: int | None, hi: int | None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
     if not n or lo is None:
         return 1_000_000
     span = max(hi - lo, 1)
     return max(1_000_000, int(span * rows_per_bucket / n))
 
 
+def bucket_width_micros(
+    df: DataFrame, arrival_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> int:
+    """Width of arrival buckets so a bucket holds about ``rows_per_bucket`` rows."""
+    return width_for(*arrival_stats(df, arrival_col), rows_per_bucket)
+
+
 def arrival_units(
-    df: DataFrame, arrival_col: str, width_micros: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    df: DataFrame,
+    arrival_col: str,
+    width_micros: int,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    total_rows: int | None = None,
 ) -> Column:
-    """Ordered unit number of each row: its bucket, or a finer slice of an overfull one."""
+    """Ordered unit number of each row: its bucket, or a finer slice of an overfull one.
+
+    With ``total_rows`` known and at most twice the target, no bucket can be overfull and
+    the per-bucket count is skipped.
+    """
     micros = F.unix_micros(F.col(arrival_col))
     bucket = F.floor(micros / F.lit(width_micros))
+    if total_rows is not None and total_rows <= 2 * rows_per_bucket:
+        return bucket
     heavy = (
         df.groupBy(bucket.alias("b"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -82,9 +100,11 @@ def flag_late(
     is the maximum from earlier input (streaming micro-batches), if any.
     """
     arrival = arrival_order[0]
+    total_rows = None
     if width_micros is None:
-        width_micros = bucket_width_micros(df, arrival, rows_per_bucket)
-    unit = arrival_units(df, arrival, width_micros, rows_per_bucket)
+        total_rows, lo, hi = arrival_stats(df.select(arrival), arrival)
+        width_micros = width_for(total_rows, lo, hi, rows_per_bucket)
+    unit = arrival_units(df, arrival, width_micros, rows_per_bucket, total_rows)
     rows = df.withColumn("_bucket", unit)
 
     per_bucket = rows.groupBy("_bucket").agg(F.max(event_time).alias("_bucket_max"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
 from aerolith.functions.parse import iso_instant, minute_or_iso_instant
-from aerolith.operators.arrival import DEFAULT_ROWS_PER_BUCKET, bucket_width_micros, flag_late
+from aerolith.operators.arrival import DEFAULT_ROWS_PER_BUCKET, flag_late
 from aerolith.operators.dedup import keep_first
 from aerolith.session import materialize
 from aerolith.schemas import (
@@ -118,8 +118,6 @@ def flag_lateness(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Valid rows with ``late`` and ``watermark`` columns (arrival-order running maximum)."""
-    if width_micros is None:
-        width_micros = bucket_width_micros(valid.select("broker_ts"), "broker_ts", rows_per_bucket)
     return flag_late(
         valid,
         "timestamp_utc",
