@@ -71,10 +71,22 @@ def materialized_bronze(messages: DataFrame) -> DataFrame:
     metrics), and reading it back is far cheaper than parsing every message again. The
     raw value is replaced by its ``reason`` of refusal (NULL for a valid row).
     """
-    parsed = parse_messages(messages)
+    parsed = parse_messages(spread(messages))
     return materialize(parsed.withColumn("reason", reject_reason()).drop("value"), "aqi-bronze")
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Spread a topic read in fewer splits than the cluster has cores over all of them.
+
+    Parsing JSON is CPU-bound; a small landed topic often arrives as one or two files.
+    Large inputs already have many splits and are returned unchanged (no shuffle).
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def bronze_table(messages: DataFrame) -> DataFrame:
     """The 16 Bronze columns only."""
     return parse_messages(messages).select(*BRONZE_COLUMNS)
