@@ -47,13 +47,6 @@ def width_for(n: int, lo: int | None, hi: int | None, rows_per_bucket: int = DEF
     return max(1_000_000, int(span * rows_per_bucket / n))
 
 
-def bucket_width_micros(
-    df: DataFrame, arrival_col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
-) -> int:
-    """Width of arrival buckets so a bucket holds about ``rows_per_bucket`` rows."""
-    return width_for(*arrival_stats(df, arrival_col), rows_per_bucket)
-
-
 def arrival_units(
     df: DataFrame,
     arrival_col: str,

@@ -13,12 +13,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "count"
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name)).where(F.col(count_name) > 1)
 
 
-def rows_in_repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One-row count of the rows whose key occurs more than once."""
-    dup = duplicate_keys(df, keys, "_n")
-    return dup.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations"))
-
-
 def null_counts(df: DataFrame, cols: Sequence[str], prefix: str = "null_") -> list:
     """``sum`` of NULL flags per column (NULL on an empty input, as SQL ``SUM`` gives)."""
     return [

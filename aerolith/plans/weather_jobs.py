@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolith.plans import weather, weather_reports, weather_star
 from aerolith.session import materialize
-from aerolith.sources.tables import overwrite_partitions, read_table, write_changed_partitions
+from aerolith.sources.tables import read_table, write_changed_partitions
 
 
 @dataclass
