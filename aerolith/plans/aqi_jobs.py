@@ -179,3 +179,17 @@ def poll_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_trend(spark: SparkSession, root: str) -> DataFrame:
     return aqi_reports.minute_trend(silver(spark, root))
+
+
+def landed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Topic positions landed more than once, with the number of copies and whether the
+    copies agree (a position is one message, so differing copies mean a landing fault)."""
+    messages = _messages(spark, root)
+    return (
+        messages.groupBy("topic", "partition", "offset")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            (F.countDistinct(F.sha2(F.col("value"), 256), "broker_ts") == 1).alias("identical"),
+        )
+        .where(F.col("copies") > 1)
+    )

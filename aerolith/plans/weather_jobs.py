@@ -300,3 +300,7 @@ def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, p
     start = (stored.agg(F.max("weather_id")).first()[0] or 0) + 1
     merged = weather_star.load_facts(touched, silver, id_start=start)
     return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])
+
+
+def snapshot_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return weather_reports.snapshot_daily_rollup(snapshot_silver(spark, root))

@@ -186,3 +186,14 @@ def temperature_percentiles_approx(silver: DataFrame, accuracy: int = 10_000) ->
             F.col("_q")[2].alias("p90"),
         )
     )
+
+
+def snapshot_daily_rollup(snapshot_rows: DataFrame) -> DataFrame:
+    """Per site and local date of the snapshot time: runs, readings and temperature range."""
+    return snapshot_rows.groupBy("location_id", F.to_date("timestamp").alias("date")).agg(
+        F.countDistinct("run_ts").alias("runs"),
+        F.count(F.lit(1)).alias("readings"),
+        F.min("temperature_2m").alias("min_temperature"),
+        F.avg("temperature_2m").alias("avg_temperature"),
+        F.max("temperature_2m").alias("max_temperature"),
+    )
