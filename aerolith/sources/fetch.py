@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.schemas import MEASURES
+from aerolith.session import materialize
 
 Transport = Callable[[str, dict], tuple[int, str]]
 
@@ -39,11 +40,14 @@ def fetch(
     waits: Sequence[float] = DEFAULT_WAITS,
     sleep: Callable[[float], None] = time.sleep,
     concurrency: int = 2,
+    store: bool = True,
 ) -> DataFrame:
     """Send every request (``request_id``, ``url``, ``params`` as JSON text).
 
     ``outcome`` is 'ok', 'failed' (attempts exhausted) or 'aborted' (daily limit reached;
-    later requests of the task are not sent).
+    later requests of the task are not sent). With ``store`` (the default) the responses
+    are written under the checkpoint folder and read back, so later use of the result
+    never sends a request again.
     """
 
     def run(batches):
@@ -70,7 +74,8 @@ def fetch(
                 out.append((rid, url, params, status, tries, outcome, body))
             yield pd.DataFrame(out, columns=["request_id", "url", "params", "status", "attempts", "outcome", "body"])
 
-    return requests.select("request_id", "url", "params").repartition(concurrency).mapInPandas(run, RESPONSE_SCHEMA)
+    responses = requests.select("request_id", "url", "params").repartition(concurrency).mapInPandas(run, RESPONSE_SCHEMA)
+    return materialize(responses, "fetch-responses") if store else responses
 
 
 def archive_requests(plan: DataFrame, sites: DataFrame, url: str) -> DataFrame:
