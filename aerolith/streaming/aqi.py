@@ -190,9 +190,11 @@ class GoldBatch:
     def __init__(self, paths: AqiPaths):
         self.paths = paths
 
-    def _merge(self, rows: DataFrame, name: str, keys: list[str]) -> None:
+    def _merge(self, rows: DataFrame, name: str, keys: list[str], since=None) -> None:
         spark = rows.sparkSession
         stored = _table_or_empty(spark, self.paths.table(name), rows.schema)
+        if since is not None:
+            stored = stored.where(F.col("timestamp_utc") >= F.lit(since).cast("timestamp"))
         rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(self.paths.table(name))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -205,7 +207,11 @@ class GoldBatch:
             self._merge(star.dim_location, "dim_location", ["city", "latitude", "longitude"])
             self._merge(star.dim_date, "dim_date", ["date_key"])
             self._merge(star.dim_source, "dim_source", ["source"])
-            self._merge(star.fact.dropDuplicates(["event_id"]), "fact_air_quality", ["event_id"])
+            # Silver holds each event id once, so a stored fact for an event of this batch
+            # carries the same event time: only facts from the batch's earliest time on
+            # need checking (pushed to the scan; older files are skipped).
+            earliest = silver.agg(F.min("timestamp_utc")).first()[0]
+            self._merge(star.fact.dropDuplicates(["event_id"]), "fact_air_quality", ["event_id"], earliest)
         finally:
             silver.unpersist()
 
