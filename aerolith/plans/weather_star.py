@@ -258,10 +258,10 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
     return whole.unionByName(skipped)
 
 
-def apply_snapshots(facts: DataFrame, snapshot_rows: DataFrame) -> DataFrame:
+def apply_snapshots(facts: DataFrame, snapshot_rows: DataFrame, id_start: int | None = None) -> DataFrame:
     """Upsert snapshot rows; per key the latest run wins and touched rows become 'realtime'."""
     latest = keep_first(snapshot_rows, KEY, [F.col("run_ts").desc()])
-    return upsert_facts(with_granularity(facts), latest, REALTIME, REALTIME)
+    return upsert_facts(with_granularity(facts), latest, REALTIME, REALTIME, id_start)
 
 
 # --- Gates and constraints ------------------------------------------------------------

@@ -88,23 +88,23 @@ class SnapshotBatch:
         dates.write.mode("append").parquet(self.paths.table("dim_date"))
 
     def _upsert(self, silver: DataFrame) -> None:
+        """Merge into the months the batch touches only; new ids follow the stored maximum."""
         spark = silver.sparkSession
         path = self.paths.table("fact_weather_hourly")
         stored = _read(spark, path)
-        if stored is not None:
-            facts = stored.drop("month_key")
-        elif self.seed_facts is not None:
-            facts = self.seed_facts
-        else:
-            facts = spark.createDataFrame([], weather_star.FACT_SCHEMA)
-        merged = weather_star.apply_snapshots(facts, silver)
-        touched = silver.select((F.year("timestamp") * 100 + F.month("timestamp")).cast("int").alias("month_key")).distinct()
-        rows = merged.withColumn("month_key", (F.col("date_key") / 100).cast("int")).join(
-            F.broadcast(touched), "month_key", "left_semi"
-        )
+        month = (F.col("date_key") / 100).cast("int")
         if stored is None:
-            rows = merged.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-        write_changed_partitions(rows, path, ["month_key"])
+            base = self.seed_facts if self.seed_facts is not None else spark.createDataFrame([], weather_star.FACT_SCHEMA)
+            merged = weather_star.apply_snapshots(base, silver)
+            write_changed_partitions(merged.withColumn("month_key", month), path, ["month_key"])
+            return
+        touched = silver.select(
+            (F.year("timestamp") * 100 + F.month("timestamp")).cast("int").alias("month_key")
+        ).distinct()
+        target = stored.join(F.broadcast(touched), "month_key", "left_semi").drop("month_key")
+        start = (stored.agg(F.max("weather_id")).first()[0] or 0) + 1
+        merged = weather_star.apply_snapshots(target, silver, id_start=start)
+        write_changed_partitions(merged.withColumn("month_key", month), path, ["month_key"])
 
 
 def start_snapshots(
