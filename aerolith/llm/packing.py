@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from aerolith.llm.sizing import partitions_for
+from aerolith.llm.sizing import encoding_partitions
 from aerolith.llm.tokens import WordEncoder
 from aerolith.llm.words import SLICE_BYTES, pieces, text_bytes
 
@@ -138,13 +138,13 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = 2048,
     partition's number times 2 ** 32. An empty table gives no pieces.
     """
     rows = documents.select("doc_id", "text")
-    n = partitions_for(rows, "text", 64 << 20)
+    n = encoding_partitions(rows, "text")
     order = ["place", "doc_id"]
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         stream = Sequencer(size, TaskContext.get().partitionId() << 32)
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", 2 << 20):
             yield stream.add(batch.column("doc_id").to_pylist(), *encoder.encode(batch.column("text"), end_id))
         yield stream.finish()
 

@@ -12,18 +12,32 @@ from __future__ import annotations
 
 import numpy as np
 
-from aerolith.llm.words import mix, ngram_hashes
+from aerolith.llm.words import mix, ngram_hashes, powers
 
 ROUNDS = 5
 _LEVEL = np.uint64(60)
 _FAR = np.int64(1) << 40
+_BASE = np.uint64(0xD1342543DE82EF95)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def _offer(best: np.ndarray, names: np.ndarray, level: int, low: np.ndarray, high: np.ndarray, window: int) -> None:
-    """Gives each symbol to the windows that hold all the words deciding it; the highest name stays."""
+class _Ranges:
+    """Hashes of any ranges of words, from running sums."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.append(np.uint64(0), np.cumsum(words * powers(_BASE, len(words))))
+        self.back = powers(_INVERSE, len(words))
+
+    def hashes(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return mix((self.sums[high] - self.sums[low]) * self.back[low])
+
+
+def _offer(best: np.ndarray, ranges: _Ranges, level: int, low: np.ndarray, high: np.ndarray, window: int) -> None:
+    """Names each symbol by its level and all words that decide it, and offers the name to every
+    window that holds these words; the highest name stays."""
     fits = (high - low <= window) & (low >= 0) & (high <= len(best) + window - 1)
-    value = (names[fits] >> np.uint64(4)) | (np.uint64(level) << _LEVEL)
     low, high = low[fits], high[fits]
+    value = (ranges.hashes(low, high) >> np.uint64(4)) | (np.uint64(level) << _LEVEL)
     while len(high):
         # Symbols that end the same range of words take turns, so that no two write one window.
         again = np.zeros(len(high), bool)
@@ -62,7 +76,8 @@ def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> np.nda
     low = np.where(edge[first], -_FAR, first - 1)
     high = np.where(edge[last], _FAR, last + 1)
     text_end = edge[last]
-    _offer(best, names[length > 1], 1, low[length > 1], high[length > 1], window)
+    ranges = _Ranges(words)
+    _offer(best, ranges, 1, low[length > 1], high[length > 1], window)
     for level in range(2, ROUNDS + 2):
         right = (mix(names ^ np.uint64(level)) & np.uint64(1)).astype(bool)
         pair = np.flatnonzero(~right[:-1] & right[1:] & ~text_end[:-1])
@@ -82,7 +97,7 @@ def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> np.nda
         made = np.zeros(len(names), bool)
         made[pair] = True
         names, low, high, text_end, made = names[keep], near_low[keep], near_high[keep], text_end[keep], made[keep]
-        _offer(best, names[made], level, low[made], high[made], window)
+        _offer(best, ranges, level, low[made], high[made], window)
     bare = np.flatnonzero(best == 0)
     if len(bare):
         best[bare] = ngram_hashes(words, window)[bare] >> np.uint64(4)

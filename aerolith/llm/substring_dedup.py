@@ -59,7 +59,7 @@ def _send(hashes: np.ndarray, docs: np.ndarray, buckets: int, with_lowest: bool)
     for settled, pick in ((False, first), (True, known)):
         h, d = hashes[pick], docs[pick]
         bucket = (mix(d.astype(np.uint64) if settled else h) % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
+        order = np.lexsort((d, bucket))  # runs of one document, which shrink well
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
         for k in np.flatnonzero(np.diff(edges)).tolist():
             part = order[edges[k] : edges[k + 1]]

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerolith.llm.sizing import partitions_for
+from aerolith.llm.sizing import encoding_partitions
 from aerolith.llm.tokens import WordEncoder
 from aerolith.llm.words import pieces
 
@@ -60,14 +60,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     rows that share one follow each other in the order of a hash of their text.
     """
     rows = documents.select("doc_id", "text")
-    n = partitions_for(rows, "text", 64 << 20)
+    n = encoding_partitions(rows, "text")
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         width = (encoder.tokenizer.get_vocab_size() - 1).bit_length()
         shard, first = TaskContext.get().partitionId(), 0
-        for number, batch in enumerate(pieces(batches, "text")):
+        for number, batch in enumerate(pieces(batches, "text", 2 << 20)):
             ids, starts = encoder.encode(batch.column("text"), end_id)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()),

@@ -7,6 +7,7 @@ before other white space or at their end are encoded in one go.
 
 from __future__ import annotations
 
+import os
 import re
 from itertools import chain
 
@@ -14,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from aerolith.llm.words import string_hashes
+
 _WIDE_BLANK = re.compile(r" (?:\s|\Z)")
 
 
@@ -24,9 +27,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes batches of texts; keeps the ids of up to ``keep`` words between batches."""
+    """Encodes batches of texts; keeps the ids of up to ``keep`` words between batches.
+
+    Kept words are known by their 64-bit hash, which takes a tenth of the memory of a dictionary.
+    """
 
     def __init__(self, tokenizer_file: str, keep: int = 1_000_000):
+        # Tasks already use all cores; the tokenizer's own threads would only contend with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -35,7 +43,7 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.hashes, self.entry = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.ids = np.empty(1 << 20, np.uint32)
         self.used = 0
         self.starts = np.zeros(1 << 18, np.int64)
@@ -57,15 +65,22 @@ class WordEncoder:
         self.used += total
         return np.arange(first, self.entries)
 
-    def _words(self, words: list[str]) -> np.ndarray:
-        new = [w for w in words if w not in self.known]
-        if new:
-            self.known.update(zip(new, self._add([" " + w for w in new]).tolist()))
-        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+    def _words(self, words: pa.Array) -> np.ndarray:
+        hashes = string_hashes(words)
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[place] != hashes
+        new |= place == len(self.hashes)
+        out = np.append(self.entry, 0)[place]
+        if new.any():
+            out[new] = self._add([" " + w for w in words.filter(pa.array(new)).to_pylist()])
+            order = np.argsort(hashes[new])
+            self.entry = np.insert(self.entry, place[new][order], out[new][order])
+            self.hashes = np.insert(self.hashes, place[new][order], hashes[new][order])
+        return out
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, ``end_id`` after each text, and where each text's ids begin."""
-        if len(self.known) > self.keep:
+        if len(self.hashes) > self.keep:
             self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = texts.to_pylist()
@@ -74,7 +89,7 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         heads = self._add([t if o else t.partition(" ")[0] for t, o in zip(whole, odd)])
-        kinds = self._words(words.dictionary.to_pylist())
+        kinds = self._words(words.dictionary)
         entry = kinds[words.indices.to_numpy()]
         entry[bounds[:-1]] = heads
         lengths = self.starts[entry + 1] - self.starts[entry]

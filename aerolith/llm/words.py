@@ -64,6 +64,20 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     data, bounds = text_bytes(texts)
     codes = _FOLDED if fold_case else _CODES
     inside, starts = word_starts(data, bounds)
+    return _hash_parts(data, starts, inside, codes), np.searchsorted(starts, bounds)
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A hash of each whole string."""
+    data, bounds = text_bytes(strings)
+    out = np.zeros(len(strings), np.uint64)
+    some = np.diff(bounds) > 0
+    out[some] = _hash_parts(data, bounds[:-1][some], np.ones(len(data), bool), _CODES)
+    return out
+
+
+def _hash_parts(data: np.ndarray, starts: np.ndarray, inside: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """A hash of the bytes ``inside`` words from each start to the next."""
     out = np.empty(len(starts), np.uint64)
     cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), SLICE_BYTES)), len(starts)))
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -73,7 +87,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
         terms = codes[data[lo:hi]] * powers(_STEP, int(place.max()) + 1)[place]
         terms *= inside[lo:hi]
         out[a:b] = np.add.reduceat(terms, begin)
-    return mix(out), np.searchsorted(starts, bounds)
+    return mix(out)
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
