@@ -15,7 +15,8 @@ import numpy as np
 from aerolith.llm.words import mix, ngram_hashes, powers
 
 ROUNDS = 5
-_LEVEL = np.uint64(60)
+_KIND = np.uint64(60)
+_RUN, _PAIR = 1, 2
 _FAR = np.int64(1) << 40
 _BASE = np.uint64(0xD1342543DE82EF95)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -32,12 +33,12 @@ class _Ranges:
         return mix((self.sums[high] - self.sums[low]) * self.back[low])
 
 
-def _offer(best: np.ndarray, ranges: _Ranges, level: int, low: np.ndarray, high: np.ndarray, window: int) -> None:
-    """Names each symbol by its level and all words that decide it, and offers the name to every
+def _offer(best: np.ndarray, ranges: _Ranges, kind: int, low: np.ndarray, high: np.ndarray, window: int) -> None:
+    """Names each symbol by its kind and all words that decide it, and offers the name to every
     window that holds these words; the highest name stays."""
     fits = (high - low <= window) & (low >= 0) & (high <= len(best) + window - 1)
     low, high = low[fits], high[fits]
-    value = (ranges.hashes(low, high) >> np.uint64(4)) | (np.uint64(level) << _LEVEL)
+    value = (ranges.hashes(low, high) >> np.uint64(4)) | (np.uint64(kind) << _KIND)
     while len(high):
         # Symbols that end the same range of words take turns, so that no two write one window.
         again = np.zeros(len(high), bool)
@@ -77,7 +78,7 @@ def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> np.nda
     high = np.where(edge[last], _FAR, last + 1)
     text_end = edge[last]
     ranges = _Ranges(words)
-    _offer(best, ranges, 1, low[length > 1], high[length > 1], window)
+    _offer(best, ranges, _RUN, low[length > 1], high[length > 1], window)
     for level in range(2, ROUNDS + 2):
         right = (mix(names ^ np.uint64(level)) & np.uint64(1)).astype(bool)
         pair = np.flatnonzero(~right[:-1] & right[1:] & ~text_end[:-1])
@@ -97,7 +98,7 @@ def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> np.nda
         made = np.zeros(len(names), bool)
         made[pair] = True
         names, low, high, text_end, made = names[keep], near_low[keep], near_high[keep], text_end[keep], made[keep]
-        _offer(best, ranges, level, low[made], high[made], window)
+        _offer(best, ranges, _PAIR, low[made], high[made], window)
     bare = np.flatnonzero(best == 0)
     if len(bare):
         best[bare] = ngram_hashes(words, window)[bare] >> np.uint64(4)
