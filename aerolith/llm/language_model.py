@@ -181,7 +181,7 @@ class Trie:
         return out
 
 
-def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 17) -> Trie:
+def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 15) -> Trie:
     """A trie of the ``size`` commonest contexts of each length, counted over all texts.
 
     ``size`` bounds what the driver gathers and what scoring tasks hold at any corpus size.
