@@ -13,6 +13,9 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 LOCAL_MINUTE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 LOCAL_MINUTE_PATTERN = "yyyy-MM-dd'T'HH:mm"
 
+# A whole date and time of day, with or without an offset.
+ISO_INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -40,8 +43,13 @@ def local_minute(col: Column | str) -> Column:
 
 
 def iso_instant(col: Column | str) -> Column:
-    """ISO-8601 text honouring its offset (no offset: read as UTC) as an instant."""
-    return _c(col).try_cast("timestamp")
+    """ISO-8601 date and time honouring its offset (none: read as UTC) as an instant.
+
+    Text without a whole date and a time of day is NULL; a bare cast would read ``10:00`` as
+    today and ``2026`` as New Year.
+    """
+    c = _c(col)
+    return F.when(c.rlike(ISO_INSTANT_TEXT), c.try_cast("timestamp"))
 
 
 def minute_or_iso_instant(col: Column | str) -> Column:

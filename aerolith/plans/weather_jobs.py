@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolith.plans import weather, weather_reports, weather_star
 from aerolith.session import materialize
-from aerolith.sources.tables import read_table, write_changed_partitions
+from aerolith.sources.tables import read_table, upsert_table, write_changed_partitions
 
 
 @dataclass
@@ -268,8 +268,12 @@ def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date
     metrics["silver"] = write_changed_partitions(silver, f"{warehouse}/silver", ["location_id", "year"])
     weather.silver_rejects(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_quarantine")
     weather.silver_metrics(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_metrics")
-    for name, dim in (("dim_location", run.dim_location), ("dim_date", run.dim_date), ("dim_time", run.dim_time)):
-        metrics[name] = write_changed_partitions(dim.withColumn("_all", F.lit(0)), f"{warehouse}/{name}", ["_all"])
+    for name, key, dim in (
+        ("dim_location", "location_id", run.dim_location),
+        ("dim_date", "date_key", run.dim_date),
+        ("dim_time", "time_key", run.dim_time),
+    ):
+        metrics[name] = upsert_table(dim, f"{warehouse}/{name}", [key])
     metrics["facts"] = merge_fact_months(spark, run.silver, w.facts, f"{warehouse}/fact_weather_hourly")
     spark.createDataFrame(sorted(metrics.items()), "table string, partitions_rewritten bigint").write.mode(
         "overwrite"

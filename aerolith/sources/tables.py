@@ -83,3 +83,21 @@ def write_changed_partitions(df: DataFrame, path: str, partition_by: Sequence[st
         overwrite_partitions(rows, path, partition_by)
     changed.unpersist()
     return n_changed
+
+
+def upsert_table(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
+    """Updates the stored rows that ``rows`` names by ``keys`` and adds new ones; deletes nothing.
+
+    The table is written again only if that changes it; returns whether it was (1 or 0).
+    """
+    from aerolith.operators.merge import type1_upsert
+    from aerolith.session import materialize
+
+    stored = _read_or_none(rows.sparkSession, path)
+    if stored is not None:
+        if rows.exceptAll(stored.select(*rows.columns)).isEmpty():
+            return 0
+        rows = type1_upsert(stored.select(*rows.columns), rows, keys)
+    # The new content is complete elsewhere before the table that it was read from goes.
+    materialize(rows, "upsert").write.mode("overwrite").parquet(path)
+    return 1

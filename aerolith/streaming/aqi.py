@@ -114,16 +114,11 @@ def _table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str)
 class SilverBatch:
     """``foreachBatch`` handler of the Silver layer (see the module docstring).
 
-    ``repeat_window`` (e.g. ``"7 days"``) is an opt-in promise that copies of an event id
-    carry event times within that window of each other. The stored-id check then reads
-    only Silver rows inside the window of the batch's earliest event time; the filter is
-    pushed to the Parquet scan, so files of older events are skipped by their statistics.
-    Without it the check reads every stored id, which is exact whatever the copies hold.
+    An event id is new only if no stored row has it, however long ago that row came.
     """
 
-    def __init__(self, paths: AqiPaths, repeat_window: str | None = None):
+    def __init__(self, paths: AqiPaths):
         self.paths = paths
-        self.repeat_window = repeat_window
 
     def carried_max(self, spark: SparkSession, batch_id: int):
         state = _table_or_empty(spark, self.paths.silver_state, STATE_SCHEMA)
@@ -142,10 +137,6 @@ class SilverBatch:
             flagged = aqi.flag_lateness(valid, carried_max=carried_col)
             first = aqi.silver_candidates(flagged).select(*SILVER_AQI_COLUMNS)
             stored = _table_or_empty(spark, self.paths.silver, first.schema)
-            if self.repeat_window is not None:
-                earliest = valid.agg(F.min("timestamp_utc")).first()[0]
-                bound = F.lit(earliest).cast("timestamp") - F.expr(f"INTERVAL {self.repeat_window}")
-                stored = stored.where(F.col("timestamp_utc") >= bound)
             new = first.join(stored.select("event_id"), "event_id", "left_anti")
             new.write.mode("append").parquet(self.paths.silver)
             batch_max = valid.agg(F.max("timestamp_utc")).first()[0]
@@ -164,14 +155,13 @@ def start_silver(
     paths: AqiPaths,
     available_now: bool = True,
     max_files: int | None = None,
-    repeat_window: str | None = None,
 ) -> StreamingQuery:
     reader = spark.readStream.schema(_bronze_schema(spark))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     writer = (
         reader.parquet(paths.bronze)
-        .writeStream.foreachBatch(SilverBatch(paths, repeat_window))
+        .writeStream.foreachBatch(SilverBatch(paths))
         .option("checkpointLocation", paths.checkpoint("silver"))
     )
     if available_now:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerolith.plans import weather_star
 from aerolith.session import ensure_utc
-from aerolith.sources.tables import write_changed_partitions
+from aerolith.sources.tables import overwrite_partitions, write_changed_partitions
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -69,9 +69,10 @@ class SnapshotBatch:
             return
         runs = batch.dropDuplicates(["run_ts", "location_ids", "payload"]).persist()
         try:
-            runs.withColumn("run", RUN_KEY).write.mode("append").partitionBy("run").parquet(self.paths.table("bronze_snapshots"))
+            # A run that arrives again replaces what it stored before.
+            overwrite_partitions(runs.withColumn("run", RUN_KEY), self.paths.table("bronze_snapshots"), ["run"])
             silver = weather_star.snapshot_silver(runs, self.sites).persist()
-            silver.withColumn("run", RUN_KEY).write.mode("append").partitionBy("run").parquet(self.paths.table("silver_snapshots"))
+            overwrite_partitions(silver.withColumn("run", RUN_KEY), self.paths.table("silver_snapshots"), ["run"])
             weather_star.snapshot_rejects(runs).write.mode("append").parquet(self.paths.table("snapshot_rejects"))
             self._extend_calendar(silver)
             self._upsert(silver)

@@ -122,19 +122,3 @@ def test_snapshot_stream_equals_batch(spark, small):
     assert streamed.groupBy("weather_id").count().where("count > 1").count() == 0
     silver = spark.read.parquet(paths.table("silver_snapshots"))
     assert silver.count() == weather_star.snapshot_silver(snapshots, sites).count()
-
-
-def test_silver_stream_with_repeat_window(spark, small):
-    base = scratch_path(spark, "stream-window")
-    landing, paths = f"{base}/landing", streams.AqiPaths(f"{base}/lake")
-    messages = read_table(spark, small, "aqi_messages")
-    order = Window.orderBy("broker_ts", "partition", "offset")  # test-sized input
-    chunks = messages.withColumn("_c", F.ntile(2).over(order))
-    for i in (1, 2):
-        chunks.where(F.col("_c") == i).drop("_c").write.mode("append").parquet(landing)
-        time.sleep(0.01)
-        streams.start_bronze(streams.landed_messages(spark, landing), paths).awaitTermination()
-        streams.start_silver(spark, paths, repeat_window="400 days").awaitTermination()
-    got = streams.read_layer(spark, paths, "silver").drop("ingestion_timestamp")
-    want = aqi_jobs.silver(spark, small).drop("ingestion_timestamp").select(*got.columns)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from aerolith.functions import parse
 from aerolith.functions.airquality import aqi_category, location_key, source_key
 from aerolith.functions.calendar import aqi_calendar, hour_dimension, weather_calendar
 from aerolith.functions.parse import decimal_text, local_minute, minute_or_iso_instant
@@ -96,3 +97,11 @@ def test_calendars(spark):
 def test_hour_dimension(spark, hour, label, period):
     row = hour_dimension(spark.createDataFrame([(hour,)], "hour int")).first()
     assert row.time_label == label and row.day_period == period and row.minute == 0
+
+
+def test_only_whole_instants_are_times(spark):
+    good = ["2026-07-03T10:00:00+05:30", "2026-07-03T04:30:00Z", "2026-07-03 04:30:00.000000+00:00", "2026-07-03T04:30"]
+    bad = ["10:00", "2026", "2026-07-03", "T10:00", "2026-13-03T10:00:00Z", "2026-07-03T10:00:00 junk", "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    out = [r.i for r in df.select(parse.iso_instant("t").cast("string").alias("i")).collect()]
+    assert out == ["2026-07-03 04:30:00"] * 4 + [None] * len(bad)

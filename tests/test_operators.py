@@ -40,3 +40,14 @@ def test_assign_ids_dense_unique_and_repeatable(spark):
     assert ids == list(range(100, 1100))
     again = {r.key: r.rid for r in assign_ids(df, ["key"], 100, "rid", 8).collect()}
     assert again == {r.key: r.rid for r in first.collect()}
+
+
+def test_upserted_table_loses_no_row(spark):
+    from aerolith.session import scratch_path
+    from aerolith.sources.tables import upsert_table
+
+    path = scratch_path(spark, "upsert-test")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    second = spark.createDataFrame([(2, "B"), (3, "c")], "id int, name string")
+    assert [upsert_table(df, path, ["id"]) for df in (first, first, second, second, first.where("id = 1"))] == [1, 0, 1, 0, 0]
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [(1, "a"), (2, "B"), (3, "c")]
