@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction). Exponents, thousands separators, NaN and infinities are not numbers here.
@@ -21,6 +22,40 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def json_object(text: Column, schema: T.StructType) -> Column:
+    """Text that is one JSON object as a struct; any other text is NULL.
+
+    The parser stops after the first value it finds, so the text is read from inside a wrapper,
+    which anything that follows the object breaks. The wrapper is referred to once, as the
+    optimizer would parse again for each reference.
+    """
+    wrapper = T.StructType().add("v", T.ArrayType(schema)).add("end", T.BooleanType())
+    parsed = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":true}')), wrapper)
+    whole = F.filter(F.array(parsed), lambda p: p["end"] & (F.size(p["v"]) == 1))
+    return F.get(F.get(whole, F.lit(0))["v"], F.lit(0))
+
+
+def json_elements(text: Column) -> Column:
+    """Text that is one JSON array as an array of its elements' texts; any other text is NULL."""
+    parsed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"end":true}')), "v array<string>, end boolean")
+    return F.get(F.filter(F.array(parsed), lambda p: p["end"]), F.lit(0))["v"]
+
+
+def json_text(value: Column) -> Column:
+    """A variant that holds a JSON string as text; any other type is NULL."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def json_number(value: Column, name: str, text: Column) -> Column:
+    """The double parsed from field ``name`` of ``text``; NULL if the field held a string.
+
+    The parser itself refuses all strings but "NaN" and the infinities, so only those values
+    need a look at the text.
+    """
+    special = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(~(special & text.rlike(f'"{name}"\\s*:\\s*"')), value)
+
+
 def decimal_text(col: Column | str) -> Column:
     """Text of a decimal number (after trimming) as a double; anything else is NULL."""
     t = F.trim(_c(col))

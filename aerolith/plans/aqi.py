@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
-from aerolith.functions.parse import iso_instant, minute_or_iso_instant
+from aerolith.functions.parse import iso_instant, json_number, json_object, json_text, minute_or_iso_instant
 from aerolith.operators.arrival import DEFAULT_ROWS_PER_BUCKET, flag_late
 from aerolith.operators.dedup import keep_first
 from aerolith.session import materialize
@@ -34,6 +35,10 @@ ALLOWED_LATENESS = "24 hours"
 ARRIVAL_ORDER = ["broker_ts", "partition", "offset"]
 REQUIRED_FIELDS = ["event_id", "city", "timestamp_utc"]
 NON_NEGATIVE_MEASURES = ["us_aqi", "pm2_5", "pm10"]
+# Text fields are first read as they are: the parser would turn a number or an object into text.
+UNTYPED_EVENT = T.StructType(
+    [T.StructField(f.name, T.VariantType()) if f.dataType == T.StringType() else f for f in EVENT_SCHEMA]
+)
 
 
 def parse_messages(messages: DataFrame, ingestion_ts: Column | None = None) -> DataFrame:
@@ -44,24 +49,25 @@ def parse_messages(messages: DataFrame, ingestion_ts: Column | None = None) -> D
     ISO times honour their offsets; the upstream time reads ``yyyy-MM-ddTHH:mm`` as UTC,
     falling back to ISO-8601.
     """
-    ev = F.from_json(F.col("value").cast("string"), EVENT_SCHEMA)
+    ev = json_object(F.col("value").cast("string"), UNTYPED_EVENT)
     stamp = ingestion_ts if ingestion_ts is not None else F.current_timestamp()
     # The one-element generator keeps the parsed struct whole: extracting its fields from
     # a plain projection lets the optimizer split it into one pruned parse per field.
     parsed = messages.select(
         *ENVELOPE_COLUMNS, "value", F.inline(F.array(F.struct(ev.alias("_e"))))
     )
-    cols = []
-    for name in BRONZE_COLUMNS:
-        if name == "ingestion_timestamp":
-            cols.append(stamp.alias(name))
-        elif name in ("timestamp_utc", "timestamp_ist"):
-            cols.append(iso_instant(F.col(f"_e.{name}")).alias(name))
-        elif name == "api_timestamp_utc":
-            cols.append(minute_or_iso_instant(F.col(f"_e.{name}")).alias(name))
-        else:
-            cols.append(F.col(f"_e.{name}").alias(name))
-    return parsed.select(*ENVELOPE_COLUMNS, "value", *cols)
+    fields = []
+    for f in EVENT_SCHEMA:
+        field = F.col(f"_e.{f.name}")
+        is_text = f.dataType == T.StringType()
+        typed = json_text(field) if is_text else json_number(field, f.name, F.col("value").cast("string"))
+        fields.append(typed.alias(f.name))
+    typed = parsed.select(*ENVELOPE_COLUMNS, "value", *fields, stamp.alias("ingestion_timestamp"))
+    return typed.withColumns({
+        "timestamp_utc": iso_instant("timestamp_utc"),
+        "timestamp_ist": iso_instant("timestamp_ist"),
+        "api_timestamp_utc": minute_or_iso_instant("api_timestamp_utc"),
+    })
 
 
 def materialized_bronze(messages: DataFrame) -> DataFrame:
@@ -104,12 +110,11 @@ def is_valid_event() -> Column:
 
 def reject_reason() -> Column:
     """First reason a Bronze row is refused, or NULL when it is valid."""
-    # Python-style NaN literals are accepted by the event parser but not by the strict
-    # object test, so a row is malformed only when nothing parsed and it is not an object.
+    # Only a row without any field needs another look at its text.
     nothing = F.lit(True)
     for c in EVENT_SCHEMA.fieldNames():
         nothing = nothing & F.col(c).isNull()
-    malformed = nothing & F.json_object_keys(F.col("value").cast("string")).isNull()
+    malformed = nothing & json_object(F.col("value").cast("string"), UNTYPED_EVENT).isNull()
     missing = F.lit(False)
     for c in REQUIRED_FIELDS:
         missing = missing | F.col(c).isNull()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolith.functions.parse import json_elements
 from aerolith.schemas import EVENT_COLUMNS, POLLUTANTS
 
 DEFAULT_SOURCE = "aq-feed"
@@ -20,18 +21,9 @@ UTC_SUFFIX = "+00:00"
 READING_FIELDS = ["us_aqi"] + POLLUTANTS
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-RESULT_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField(
-                "current",
-                T.StructType(
-                    [T.StructField("time", T.StringType())]
-                    + [T.StructField(f, T.DoubleType()) for f in READING_FIELDS]
-                ),
-            )
-        ]
-    )
+RESULT_SCHEMA = T.StructType().add(
+    "current",
+    T.StructType([T.StructField("time", T.StringType())] + [T.StructField(f, T.DoubleType()) for f in READING_FIELDS]),
 )
 
 
@@ -45,12 +37,10 @@ def _station_count(stations: DataFrame) -> int:
 
 
 def _results(polls: DataFrame, n_stations: int) -> DataFrame:
-    """Polls with ``status`` (NULL when usable) and parsed ``results``."""
-    length = F.json_array_length(F.col("payload"))
-    status = F.when(length.isNull(), "malformed").when(length != n_stations, "count_mismatch")
-    return polls.select(
-        "polled_at", status.alias("status"), length.alias("n"), F.from_json("payload", RESULT_SCHEMA).alias("results")
-    )
+    """Polls with ``status`` (NULL when usable) and the text of each of their ``results``."""
+    length = F.size("results")
+    status = F.when(F.col("results").isNull(), "malformed").when(length != n_stations, "count_mismatch")
+    return polls.select("polled_at", json_elements(F.col("payload")).alias("results")).withColumn("status", status)
 
 
 def _missing(cur: Column) -> Column:
@@ -61,7 +51,9 @@ def _missing(cur: Column) -> Column:
 def _readings(polls: DataFrame, stations: DataFrame) -> DataFrame:
     n = _station_count(stations)
     ok = _results(polls, n).where(F.col("status").isNull())
-    exploded = ok.select("polled_at", F.posexplode("results").alias("station_no", "r"))
+    texts = ok.select("polled_at", F.posexplode("results").alias("station_no", "r"))
+    # Each result is read by itself: one that is no object is incomplete and spoils no other.
+    exploded = texts.withColumn("r", F.from_json("r", RESULT_SCHEMA))
     # The station list is a fixed configuration table (tens of rows).
     return exploded.join(F.broadcast(stations), "station_no").withColumn("_missing", _missing(F.col("r.current")))
 

@@ -243,21 +243,23 @@ def append_partitions(series: DataFrame) -> DataFrame:
 
     Entries with an invalid time are dropped; for a repeated time the entry of the
     earliest fetch, then the lower position, is kept. A partition is one site-year, so a
-    group holds at most a year of hours.
+    group holds at most a year of hours. One without any valid time has empty arrays.
     """
-    e = entries(accepted_documents(series)).where(local_minute(F.col("time_text")).isNotNull())
+    accepted = accepted_documents(series)
+    e = entries(accepted).where(local_minute(F.col("time_text")).isNotNull())
     first = keep_first(e, ["location_id", "year", "time_text"], [F.col("fetched_at"), F.col("pos")])
     nested = first.groupBy("location_id", "year").agg(
         F.sort_array(F.collect_list(F.struct(F.col("time_text").alias("time"), *MEASURES))).alias("_s")
     )
-    return nested.select(
+    partitions = accepted.select("location_id", "year").distinct().join(nested, ["location_id", "year"], "left")
+    return partitions.withColumn("_s", F.coalesce("_s", F.array().cast(nested.schema["_s"].dataType))).select(
         "location_id",
         "year",
         F.transform("_s", lambda x: x["time"]).alias("time"),
         *[F.transform("_s", _field(m)).alias(m) for m in MEASURES],
         F.size("_s").cast("long").alias("record_count"),
-        F.col("_s")[0]["time"].alias("first_time"),
-        F.element_at("_s", -1)["time"].alias("last_time"),
+        F.get("_s", F.lit(0))["time"].alias("first_time"),
+        F.try_element_at("_s", F.lit(-1))["time"].alias("last_time"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolith.functions.calendar import date_key, hour_dimension, weather_calendar
-from aerolith.functions.parse import local_minute, nan_to_null, truncate_to_int
+from aerolith.functions.parse import json_elements, json_object, local_minute, nan_to_null, truncate_to_int
 from aerolith.operators.dedup import keep_first
 from aerolith.operators.ids import assign_ids
 from aerolith.operators.merge import partial_upsert, type1_upsert
@@ -186,22 +186,21 @@ def with_granularity(facts: DataFrame, default: str = HISTORICAL) -> DataFrame:
 
 # --- Snapshots ------------------------------------------------------------------------
 
-CURRENT_SCHEMA = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField(
-                "current",
-                T.StructType([T.StructField("time", T.StringType())] + [T.StructField(m, T.DoubleType()) for m in MEASURES]),
-            )
-        ]
-    )
+CURRENT_SCHEMA = T.StructType().add(
+    "current",
+    T.StructType([T.StructField("time", T.StringType())] + [T.StructField(m, T.DoubleType()) for m in MEASURES]),
 )
 
 
 def _snapshot_runs(snapshots: DataFrame) -> DataFrame:
-    """Distinct runs with parsed results and a refusal status (NULL when usable)."""
+    """Distinct runs with their results' texts and a refusal status (NULL when usable).
+
+    A payload that is one object is a single result.
+    """
     runs = snapshots.dropDuplicates(["run_ts", "location_ids", "payload"])
-    results = F.from_json("payload", CURRENT_SCHEMA)
+    payload = F.col("payload")
+    single = F.when(json_object(payload, CURRENT_SCHEMA).isNotNull(), F.array(payload))
+    results = F.coalesce(json_elements(payload), single)
     n = F.size("results")
     status = F.when(F.col("results").isNull(), "malformed").when(n != F.size("location_ids"), "count_mismatch")
     return runs.select("run_ts", "location_ids", results.alias("results")).withColumn("status", status)
@@ -209,7 +208,8 @@ def _snapshot_runs(snapshots: DataFrame) -> DataFrame:
 
 def _snapshot_results(snapshots: DataFrame) -> DataFrame:
     ok = _snapshot_runs(snapshots).where(F.col("status").isNull())
-    exploded = ok.select("run_ts", "location_ids", F.posexplode("results").alias("position", "r"))
+    texts = ok.select("run_ts", "location_ids", F.posexplode("results").alias("position", "r"))
+    exploded = texts.withColumn("r", F.from_json("r", CURRENT_SCHEMA))
     return exploded.select(
         "run_ts",
         F.col("position").cast("int").alias("position"),

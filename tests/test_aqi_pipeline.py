@@ -119,6 +119,18 @@ def test_rejects_reasons(spark):
         (json.dumps({**good, "pm10": -1}), "bad_measure"),
         (json.dumps(good).replace('"us_aqi": 10', '"us_aqi": NaN'), "bad_measure"),
         (json.dumps(good), None),
+        (json.dumps(good) + " and more", "malformed"),
+        (json.dumps(good) + json.dumps(good), "malformed"),
+        (json.dumps({**good, "event_id": 5}), "missing_key"),
+        (json.dumps({**good, "city": True}), "missing_key"),
+        (json.dumps({**good, "city": {"name": "A"}}), "missing_key"),
+        (json.dumps({**good, "timestamp_utc": "10:00"}), "missing_key"),
+        (json.dumps({**good, "timestamp_utc": 2026}), "missing_key"),
+        (json.dumps({**good, "us_aqi": "12"}), "bad_measure"),
+        (json.dumps({**good, "pm10": "Infinity"}), "bad_measure"),
+        ("{}", "missing_key"),
+        ("null", "malformed"),
+        ("", "malformed"),
     ]
     ts = datetime(2026, 6, 1)
     df = spark.createDataFrame(
@@ -161,6 +173,8 @@ def test_event_build_drops_incomplete(spark):
             (datetime(2026, 6, 2, 9, 0), json.dumps([{"current": full}])),
             (datetime(2026, 6, 2, 10, 0), "[{"),
             (datetime(2026, 6, 2, 11, 0), json.dumps({"current": full})),
+            (datetime(2026, 6, 2, 12, 0), json.dumps([5, {"current": full}])),
+            (datetime(2026, 6, 2, 13, 0), json.dumps([{"current": full}, {"current": full}]) + " and more"),
         ],
         "polled_at timestamp, payload string",
     )
@@ -168,14 +182,19 @@ def test_event_build_drops_incomplete(spark):
 
     events = aqi_events.build_events(polls, stations).collect()
     assert [(e.city, e.timestamp_utc, e.timestamp_ist) for e in events] == [
-        ("A", "2026-06-02T08:19:01.889399+00:00", "2026-06-02T13:49:01.889399+05:30")
+        ("A", "2026-06-02T08:19:01.889399+00:00", "2026-06-02T13:49:01.889399+05:30"),
+        ("B", "2026-06-02T12:00:00.000000+00:00", "2026-06-02T17:30:00.000000+05:30"),
     ]
-    rejects = sorted((r.reason, r.station_no, r.missing) for r in aqi_events.poll_rejects(polls, stations).collect())
+    rejects = sorted(
+        ((r.reason, r.station_no, r.missing) for r in aqi_events.poll_rejects(polls, stations).collect()), key=str
+    )
     assert rejects == [
         ("count_mismatch", None, None),
+        ("incomplete", 0, "us_aqi,pm2_5,pm10,carbon_monoxide,nitrogen_dioxide,sulphur_dioxide,ozone"),
         ("incomplete", 1, "ozone"),
         ("malformed", None, None),
         ("malformed", None, None),
+        ("malformed", None, None),
     ]
 
 
