@@ -85,6 +85,32 @@ def test_append_keeps_stored_values(spark):
     assert (row.record_count, row.first_time, row.last_time) == (2, "2026-01-01T00:00", "2026-01-01T01:00")
 
 
+def test_append_keeps_a_partition_without_valid_times(spark):
+    series, _ = frames(spark, [doc(["junk", None], datetime(2026, 1, 2)), doc(["2026-01-01T00:00"], datetime(2026, 1, 2), loc=8)], [])
+    rows = {r.location_id: r for r in weather.append_partitions(series).collect()}
+    assert (rows[7].time, rows[7].rain, rows[7].record_count, rows[7].first_time, rows[7].last_time) == ([], [], 0, None, None)
+    assert rows[8].record_count == 1
+
+
+def test_snapshot_results_are_read_one_by_one(spark):
+    # Made-up responses for the test.
+    good = '{"current": {"time": "2026-01-01T10:15", "rain": 2}}'
+    payloads = [f"[3, {good}]", good, f"[{good}] and more", "5", f"[{good}]"]
+    sites = [[7, 8], [7], [7], [7], [7, 8]]
+    runs = [(datetime(2026, 1, 1, hour), ids, text) for hour, (ids, text) in enumerate(zip(sites, payloads))]
+    snapshots = spark.createDataFrame(runs, "run_ts timestamp, location_ids array<bigint>, payload string")
+    registry = spark.createDataFrame([manifest()], MANIFEST_SCHEMA)
+    silver = weather_star.snapshot_silver(snapshots, registry).collect()
+    assert sorted((r.run_ts.hour, r.location_id, r.rain) for r in silver) == [(0, 8, 2.0), (1, 7, 2.0)]
+    rejects = weather_star.snapshot_rejects(snapshots).collect()
+    assert sorted((r.run_ts.hour, r.reason, r.position, r.location_id, r.results) for r in rejects) == [
+        (0, "no_time", 0, 7, 2),
+        (2, "malformed", None, None, None),
+        (3, "malformed", None, None, None),
+        (4, "count_mismatch", None, None, 1),
+    ]
+
+
 def test_expected_hours_and_increment_range(spark):
     sites = spark.createDataFrame([(7,)], "location_id bigint")
     parts = {r.year: r.expected_hours for r in weather.expected_partitions(sites).collect()}
