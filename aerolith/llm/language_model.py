@@ -181,10 +181,11 @@ class Trie:
         return out
 
 
-def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 15) -> Trie:
+def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 15, held: int = 1 << 20) -> Trie:
     """A trie of the ``size`` commonest contexts of each length, counted over all texts.
 
-    ``size`` bounds what the driver gathers and what scoring tasks hold at any corpus size.
+    ``size`` bounds what the driver gathers and what scoring tasks hold at any corpus size;
+    ``held`` is about how many contexts a counting task keeps in memory.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, times = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -192,6 +193,10 @@ def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 15) -
             new, seen = np.unique(contexts(*spelling(batch.column("text")), classes), return_counts=True)
             codes, row = np.unique(np.append(codes, new), return_inverse=True)
             times = np.bincount(row, np.append(times, seen), len(codes)).astype(np.int64)
+            # Partial counts leave the task once there are many; Spark adds them up.
+            if len(codes) > held:
+                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "n"])
+                codes, times = codes[:0].copy(), times[:0].copy()
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "n"])
 
     total = F.sum("n").alias("n")
