@@ -226,14 +226,18 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     trie = learn_contexts(training, classes)
     buckets = partitions_for(rows, "text")
 
+    def chances(texts: pa.Array) -> np.ndarray:
+        """The log-probability of each text."""
+        read, first = spelling(texts)
+        spelt = np.ones(len(read), bool)
+        spelt[(first[:-1, None] + np.arange(ORDER)).reshape(-1)] = False
+        cost = trie.score(contexts(read, first, classes)) + rare[read[spelt]]
+        return np.add.reduceat(cost, first[:-1] - ORDER * np.arange(len(texts)))
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = TaskContext.get().partitionId() << 32
         for batch in pieces(batches, "text"):
-            read, first = spelling(batch.column("text"))
-            spelt = np.ones(len(read), bool)
-            spelt[(first[:-1, None] + np.arange(ORDER)).reshape(-1)] = False
-            cost = trie.score(contexts(read, first, classes)) + rare[read[spelt]]
-            score = np.add.reduceat(cost, first[:-1] - ORDER * np.arange(batch.num_rows))
+            score = np.concatenate([chances(part.column("text")) for part in pieces([batch], "text", 1 << 19)])
             words, bounds = word_hashes(batch.column("text"), fold_case=True)
             text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
             order = np.lexsort((text, words))
