@@ -4,78 +4,40 @@ A row is late when its event time is more than ``lateness`` before the largest e
 time among rows that arrived strictly earlier. A single ordered window over the whole
 stream would run in one task, so the running maximum is computed in two levels:
 
-1. Rows are cut into arrival-time buckets whose width is chosen from the data so that a
-   bucket holds about ``rows_per_bucket`` rows. The per-bucket maximum is an aggregate,
-   and the exclusive running maximum over buckets is a window over that small table
-   (one row per bucket; its size is bounded by the bucket count, which we choose).
-2. Inside a bucket, an ordered window gives the running maximum up to the row.
-
-A burst that puts many more rows than that into one bucket would make one large window
-partition, so buckets holding more than twice the target are split into finer time units
-(the list of such buckets comes from a per-bucket count, a table of one row per bucket).
-
-Rows sharing the full arrival key are copies of one message; including them in the
-window frame does not change the late flag, because a row is never more than
+1. Rows are range-partitioned by the full arrival order into units of about
+   ``rows_per_unit`` rows. Ranges follow the data, so neither a burst, nor one odd
+   timestamp, nor many rows of one instant makes a large unit. The exclusive running
+   maximum over units is a window over a small table of one row per unit.
+2. Inside a unit, an ordered window gives the running maximum up to the row.
+
+Rows sharing the full arrival key are copies of one message and lie in one unit; including
+them in the window frame does not change the late flag, because a row is never more than
 ``lateness`` before itself.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 500_000
-
-
-def arrival_stats(df: DataFrame, arrival_col: str) -> tuple[int, int | None, int | None]:
-    """Row count and first and last arrival (microseconds), in one small aggregate."""
-    stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros(F.col(arrival_col))).alias("lo"),
-        F.max(F.unix_micros(F.col(arrival_col))).alias("hi"),
-    ).first()
-    return stats["n"], stats["lo"], stats["hi"]
-
+from aerolith.session import materialize
 
-def width_for(n: int, lo: int | None, hi: int | None, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    if not n or lo is None:
-        return 1_000_000
-    span = max(hi - lo, 1)
-    return max(1_000_000, int(span * rows_per_bucket / n))
+DEFAULT_ROWS_PER_UNIT = 500_000
 
 
-def arrival_units(
-    df: DataFrame,
-    arrival_col: str,
-    width_micros: int,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    total_rows: int | None = None,
-) -> Column:
-    """Ordered unit number of each row: its bucket, or a finer slice of an overfull one.
+def with_arrival_units(df: DataFrame, arrival_order: Sequence[str], rows_per_unit: int = DEFAULT_ROWS_PER_UNIT) -> DataFrame:
+    """``df`` with ``_unit``: its place among even, consecutive stretches of the arrival order.
 
-    With ``total_rows`` known and at most twice the target, no bucket can be overfull and
-    the per-bucket count is skipped.
+    Up to twice ``rows_per_unit`` rows are one unit. More are written once with their unit,
+    since range bounds come from a sample and may differ when they are computed again.
     """
-    micros = F.unix_micros(F.col(arrival_col))
-    bucket = F.floor(micros / F.lit(width_micros))
-    if total_rows is not None and total_rows <= 2 * rows_per_bucket:
-        return bucket
-    heavy = (
-        df.groupBy(bucket.alias("b"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 2 * rows_per_bucket)
-        .collect()
-    )
-    if not heavy:
-        return bucket
-    split = max(math.ceil(r["n"] / rows_per_bucket) for r in heavy)
-    split = max(2, min(split, width_micros))
-    offset = micros - bucket * F.lit(width_micros)
-    finer = bucket * F.lit(split) + F.floor(offset * F.lit(split) / F.lit(width_micros))
-    return F.when(bucket.isin([r["b"] for r in heavy]), finer).otherwise(bucket * F.lit(split))
+    rows = df.count()
+    if rows <= 2 * rows_per_unit:
+        return df.withColumn("_unit", F.lit(0))
+    ranged = df.repartitionByRange(-(-rows // rows_per_unit), *arrival_order)
+    return materialize(ranged.withColumn("_unit", F.spark_partition_id()), "arrival-units")
 
 
 def flag_late(
@@ -83,34 +45,20 @@ def flag_late(
     event_time: str,
     arrival_order: Sequence[str],
     lateness: str = "24 hours",
-    width_micros: int | None = None,
     carried_max: Column | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_unit: int = DEFAULT_ROWS_PER_UNIT,
 ) -> DataFrame:
     """Add ``max_before`` (running maximum event time), ``late`` and ``watermark``.
 
-    ``arrival_order[0]`` must be a timestamp; it defines the buckets. ``carried_max``
-    is the maximum from earlier input (streaming micro-batches), if any.
+    ``carried_max`` is the maximum from earlier input (streaming micro-batches), if any.
     """
-    arrival = arrival_order[0]
-    total_rows = None
-    if width_micros is None:
-        total_rows, lo, hi = arrival_stats(df.select(arrival), arrival)
-        width_micros = width_for(total_rows, lo, hi, rows_per_bucket)
-    unit = arrival_units(df, arrival, width_micros, rows_per_bucket, total_rows)
-    rows = df.withColumn("_bucket", unit)
-
-    per_bucket = rows.groupBy("_bucket").agg(F.max(event_time).alias("_bucket_max"))
-    prior = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_prior_max"),
-    )
-    in_bucket = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in arrival_order])
-    out = rows.join(F.broadcast(prior), "_bucket", "left").withColumn(
-        "_upto", F.max(event_time).over(in_bucket)
-    )
+    rows = with_arrival_units(df, arrival_order, rows_per_unit)
+    per_unit = rows.groupBy("_unit").agg(F.max(event_time).alias("_unit_max"))
+    earlier = Window.orderBy("_unit").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_unit.select("_unit", F.max("_unit_max").over(earlier).alias("_prior_max"))
+    in_unit = Window.partitionBy("_unit").orderBy(*[F.col(c) for c in arrival_order])
+    # ``prior`` has one row for every ``rows_per_unit`` rows.
+    out = rows.join(F.broadcast(prior), "_unit", "left").withColumn("_upto", F.max(event_time).over(in_unit))
     candidates = [F.col("_prior_max"), F.col("_upto")]
     if carried_max is not None:
         candidates.append(carried_max)
@@ -120,5 +68,5 @@ def flag_late(
         out.withColumn("max_before", running)
         .withColumn("late", F.coalesce(F.col(event_time) < bound, F.lit(False)))
         .withColumn("watermark", bound)
-        .drop("_bucket", "_prior_max", "_upto")
+        .drop("_unit", "_prior_max", "_upto")
     )

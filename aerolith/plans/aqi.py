@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
 from aerolith.functions.parse import iso_instant, json_number, json_object, json_text, minute_or_iso_instant
-from aerolith.operators.arrival import DEFAULT_ROWS_PER_BUCKET, flag_late
+from aerolith.operators.arrival import DEFAULT_ROWS_PER_UNIT, flag_late
 from aerolith.operators.dedup import keep_first
 from aerolith.session import materialize
 from aerolith.schemas import (
@@ -131,8 +131,7 @@ def reject_reason() -> Column:
 def flag_lateness(
     valid: DataFrame,
     carried_max: Column | None = None,
-    width_micros: int | None = None,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    rows_per_unit: int = DEFAULT_ROWS_PER_UNIT,
 ) -> DataFrame:
     """Valid rows with ``late`` and ``watermark`` columns (arrival-order running maximum)."""
     return flag_late(
@@ -140,9 +139,8 @@ def flag_lateness(
         "timestamp_utc",
         ARRIVAL_ORDER,
         ALLOWED_LATENESS,
-        width_micros=width_micros,
         carried_max=carried_max,
-        rows_per_bucket=rows_per_bucket,
+        rows_per_unit=rows_per_unit,
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.plans import aqi, aqi_events, aqi_reports
+from aerolith.session import materialize
 from aerolith.sources.tables import read_table
 
 
@@ -22,7 +23,8 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, root: str) -> aqi.AqiStar:
-    return aqi.build_star(aqi.silver_table(_messages(spark, root)))
+    """Facts and dimensions over one stored copy of Silver, which all four are derived from."""
+    return aqi.build_star(materialize(aqi.silver_table(_messages(spark, root)), "aqi-silver"))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:

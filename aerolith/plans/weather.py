@@ -263,18 +263,39 @@ def append_partitions(series: DataFrame) -> DataFrame:
     )
 
 
-def appended_manifests(appended: DataFrame, manifests: DataFrame, ingested_at: Column | None = None) -> DataFrame:
-    """Fresh manifests for appended partitions: count and observed range, lineage kept."""
-    stamp = ingested_at if ingested_at is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+def last_increments(series: DataFrame) -> DataFrame:
+    """First and last day of the newest accepted increment of each partition that has one."""
+    times = F.transform("hourly.time", lambda t: local_minute(t))
+    days = F.struct(*[F.to_date(end(times)).cast("string").alias(n) for n, end in (("first", F.array_min), ("last", F.array_max))])
+    increments = accepted_documents(series).where(F.col("fetch_kind") == "increment")
+    return increments.groupBy("location_id", "year").agg(F.max_by(days, "fetched_at").alias("increment"))
+
+
+def appended_manifests(appended: DataFrame, series: DataFrame, manifests: DataFrame, sites: DataFrame) -> DataFrame:
+    """Fresh manifests for appended partitions: count, observed range and last increment.
+
+    Lineage and site columns are those of the manifest before; a partition without one
+    takes its site columns from the registry.
+    """
+    key = ["location_id", "year"]
+    attributes = [c for c in REGISTRY_COLUMNS if c != "location_id"]
+    registry = sites.select("location_id", F.struct(*attributes).alias("site")).dropDuplicates(["location_id"])
     old = distinct_manifests(manifests).drop("start_date", "end_date", "record_count", "ingested_at_utc")
-    return appended.select(
-        "location_id",
-        "year",
+    fresh = appended.select(
+        *key,
         F.substring("first_time", 1, 10).alias("start_date"),
         F.substring("last_time", 1, 10).alias("end_date"),
         "record_count",
-        stamp.alias("ingested_at_utc"),
-    ).join(old, ["location_id", "year"], "left")
+        F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'+00:00'").alias("ingested_at_utc"),
+    )
+    joined = fresh.join(old, key, "left").join(registry, "location_id", "left").join(last_increments(series), key, "left")
+    return joined.withColumns(
+        {c: F.coalesce(F.col(c), F.col(f"site.{c}")) for c in attributes}
+        | {
+            "last_incremental_start": F.coalesce("increment.first", "last_incremental_start"),
+            "last_incremental_end": F.coalesce("increment.last", "last_incremental_end"),
+        }
+    ).drop("site", "increment")
 
 
 # --- Silver ---------------------------------------------------------------------------

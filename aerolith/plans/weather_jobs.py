@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.plans import weather, weather_reports, weather_star
-from aerolith.session import materialize
+from aerolith.schemas import FACT_COLUMNS
+from aerolith.session import materialize, scratch_path
 from aerolith.sources.tables import read_table, upsert_table, write_changed_partitions
 
 
@@ -138,7 +139,10 @@ def fact_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_run_facts(spark: SparkSession, root: str) -> DataFrame:
-    return daily_run(inputs(spark, root)).facts
+    """The fact table that the whole daily job leaves in a new warehouse."""
+    warehouse = scratch_path(spark, "weather-warehouse")
+    write_daily_run(spark, root, warehouse)
+    return spark.read.parquet(f"{warehouse}/fact_weather_hourly").select(*FACT_COLUMNS)
 
 
 def gold_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -255,26 +259,34 @@ def daily_catchup(spark: SparkSession, root: str) -> DataFrame:
 
 def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date = weather.DEFAULT_AS_OF) -> dict:
     """The daily job with its writes: request list, raw partitions and manifests, Silver,
-    dimensions and facts, each rewriting only partitions whose content changed; the gate
-    fails the run before any Gold write. Returns run metrics (partitions rewritten)."""
+    dimensions and facts, each rewriting only partitions whose content changed. A bad
+    registry fails the run before any write; the gate then judges the stored star.
+    Returns run metrics (partitions rewritten)."""
     w = inputs(spark, root)
-    run = daily_run(w, as_of)
-    run.plan.write.mode("overwrite").parquet(f"{warehouse}/fetch_requests")
+    locations = weather_star.dim_location(w.sites)
+    site_year = ["location_id", "year"]
     metrics = {}
-    metrics["raw"] = write_changed_partitions(run.appended, f"{warehouse}/raw", ["location_id", "year"])
-    manifests = weather.appended_manifests(run.appended, w.manifests, F.lit(None).cast("string"))
-    metrics["manifests"] = write_changed_partitions(manifests, f"{warehouse}/manifests", ["location_id", "year"])
-    silver = run.silver.sortWithinPartitions("location_id", "timestamp")
-    metrics["silver"] = write_changed_partitions(silver, f"{warehouse}/silver", ["location_id", "year"])
+    plan = weather.backfill_plan(w.sites, w.series, w.manifests, as_of)
+    plan.write.mode("overwrite").parquet(f"{warehouse}/fetch_requests")
+    appended = materialize(weather.append_partitions(w.series), "weather-partitions")
+    metrics["raw"] = write_changed_partitions(appended, f"{warehouse}/raw", site_year)
+    manifests = weather.appended_manifests(appended, w.series, w.manifests, w.sites)
+    metrics["manifests"] = write_changed_partitions(
+        manifests, f"{warehouse}/manifests", site_year, ignoring=["ingested_at_utc"]
+    )
+    silver = weather.require_rows(materialize(weather.silver_rows(w.series, w.manifests), "weather-silver"), "Silver rows")
+    metrics["silver"] = write_changed_partitions(silver, f"{warehouse}/silver", site_year, order=["timestamp"])
     weather.silver_rejects(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_quarantine")
     weather.silver_metrics(w.series, w.manifests).write.mode("overwrite").parquet(f"{warehouse}/silver_metrics")
     for name, key, dim in (
-        ("dim_location", "location_id", run.dim_location),
-        ("dim_date", "date_key", run.dim_date),
-        ("dim_time", "time_key", run.dim_time),
+        ("dim_location", "location_id", locations),
+        ("dim_date", "date_key", weather_star.dim_date(silver, w.facts)),
+        ("dim_time", "time_key", weather_star.dim_time(w.facts)),
     ):
         metrics[name] = upsert_table(dim, f"{warehouse}/{name}", [key])
-    metrics["facts"] = merge_fact_months(spark, run.silver, w.facts, f"{warehouse}/fact_weather_hourly")
+    metrics["facts"] = merge_fact_months(spark, silver, w.facts, f"{warehouse}/fact_weather_hourly")
+    star = [spark.read.parquet(f"{warehouse}/{t}") for t in ("dim_location", "dim_time", "dim_date", "fact_weather_hourly")]
+    weather_star.enforce_gate(weather_star.gold_gate(*star))
     spark.createDataFrame(sorted(metrics.items()), "table string, partitions_rewritten bigint").write.mode(
         "overwrite"
     ).parquet(f"{warehouse}/run_metrics")
@@ -302,7 +314,7 @@ def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, p
     months = silver.select((F.year("timestamp") * 100 + F.month("timestamp")).cast("int").alias("month_key")).distinct()
     touched = stored.join(F.broadcast(months), "month_key", "left_semi").drop("month_key")
     start = (stored.agg(F.max("weather_id")).first()[0] or 0) + 1
-    merged = weather_star.load_facts(touched, silver, id_start=start)
+    merged = materialize(weather_star.load_facts(touched, silver, id_start=start), "weather-months")
     return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])
 
 

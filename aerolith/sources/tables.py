@@ -15,23 +15,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    A partition becomes one file, sorted by ``order``, or several if it is large.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .sortWithinPartitions(*partition_by, *order)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
     )
 
 
-def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def _read_or_none(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -42,11 +40,11 @@ def _read_or_none(spark, path: str) -> DataFrame | None:
         raise
 
 
-def _fingerprints(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def _fingerprints(df: DataFrame, partition_by: Sequence[str], ignoring: Sequence[str]) -> DataFrame:
     """Per partition: row count and two order-free aggregates of row hashes."""
     from pyspark.sql import functions as F
 
-    cols = [F.col(c) for c in df.columns if c not in partition_by]
+    cols = [F.col(c) for c in df.columns if c not in partition_by and c not in ignoring]
     h = F.xxhash64(*cols)
     return df.groupBy(*partition_by).agg(
         F.count(F.lit(1)).alias("n"),
@@ -55,32 +53,35 @@ def _fingerprints(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     )
 
 
-def write_changed_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+def write_changed_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], order: Sequence[str] = (), ignoring: Sequence[str] = ()
+) -> int:
     """Rewrite only the partitions whose rows differ from what is stored; returns how many.
 
     Partitions absent from ``df`` are left alone. A second write of the same rows
-    rewrites nothing.
+    rewrites nothing; a difference in the columns ``ignoring`` alone is none.
     """
     from pyspark.sql import functions as F
 
     stored = _read_or_none(df.sparkSession, path)
     if stored is None:
-        changed = df.select(*partition_by).distinct()
-    else:
-        mine = _fingerprints(df, partition_by)
-        theirs = _fingerprints(stored.select(*df.columns), partition_by)
-        theirs = theirs.select(*partition_by, *[F.col(c).alias(f"o_{c}") for c in ("n", "s", "x")])
-        joined = mine.join(theirs, list(partition_by), "left")
-        changed = joined.where(
-            ~(F.col("n").eqNullSafe(F.col("o_n")) & F.col("s").eqNullSafe(F.col("o_s")) & F.col("x").eqNullSafe(F.col("o_x")))
-        ).select(*partition_by)
+        overwrite_partitions(df, path, partition_by, order)
+        written = _read_or_none(df.sparkSession, path)
+        return written.select(*partition_by).distinct().count() if written is not None else 0
+    mine = _fingerprints(df, partition_by, ignoring)
+    theirs = _fingerprints(stored.select(*df.columns), partition_by, ignoring)
+    theirs = theirs.select(*partition_by, *[F.col(c).alias(f"o_{c}") for c in ("n", "s", "x")])
+    joined = mine.join(theirs, list(partition_by), "left")
+    changed = joined.where(
+        ~(F.col("n").eqNullSafe(F.col("o_n")) & F.col("s").eqNullSafe(F.col("o_s")) & F.col("x").eqNullSafe(F.col("o_x")))
+    ).select(*partition_by)
     # One small row per changed partition; the set is bounded by the partition count.
     changed = changed.select(*[F.col(c).alias(f"_p_{c}") for c in partition_by]).persist()
     n_changed = changed.count()
     if n_changed:
         cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in partition_by]
         rows = df.join(F.broadcast(changed), cond, "left_semi")
-        overwrite_partitions(rows, path, partition_by)
+        overwrite_partitions(rows, path, partition_by, order)
     changed.unpersist()
     return n_changed
 

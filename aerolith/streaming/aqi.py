@@ -19,6 +19,7 @@ to be append-only; the insert-only merges guarantee that.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aerolith.plans import aqi
-from aerolith.schemas import MESSAGE_SCHEMA, SILVER_AQI_COLUMNS
-from aerolith.session import ensure_utc
+from aerolith.plans import aqi, aqi_reports
+from aerolith.schemas import BRONZE_COLUMNS, MESSAGE_SCHEMA, SILVER_AQI_COLUMNS
+from aerolith.session import ensure_utc, scratch_path
 
 STATE_SCHEMA = "batch_id bigint, max_event_time timestamp"
 
@@ -225,27 +226,10 @@ def start_minute_trend(spark: SparkSession, paths: AqiPaths, available_now: bool
     it was within 24 hours of every earlier valid row, and the watermark trails the
     largest Silver event time of earlier batches by 24 hours.
     """
-    windows = (
-        spark.readStream.schema(silver_schema(spark))
-        .parquet(paths.silver)
-        .withWatermark("timestamp_utc", aqi.ALLOWED_LATENESS)
-        .groupBy("city", F.window("timestamp_utc", "1 minute"))
-        .agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.avg("us_aqi").alias("avg_aqi"),
-            F.max("us_aqi").alias("max_aqi"),
-        )
-        .select(
-            "city",
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "readings",
-            "avg_aqi",
-            "max_aqi",
-        )
-    )
+    silver = spark.readStream.schema(silver_schema(spark)).parquet(paths.silver)
     writer = (
-        windows.writeStream.format("parquet")
+        aqi_reports.minute_trend(silver.withWatermark("timestamp_utc", aqi.ALLOWED_LATENESS))
+        .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", paths.checkpoint("minute_trend"))
     )
@@ -263,3 +247,51 @@ def run_layers(spark: SparkSession, messages: DataFrame, paths: AqiPaths) -> Non
 
 def read_layer(spark: SparkSession, paths: AqiPaths, name: str) -> DataFrame:
     return spark.read.parquet(paths.table(name))
+
+
+def closed_minute_trend(spark: SparkSession, paths: AqiPaths) -> DataFrame:
+    """Every minute window of a topic that has ended: those emitted, and those still open.
+
+    The stream emits windows in order of their ends, so the open ones are exactly those
+    that start at or after the last emitted end; only that stretch of Silver is read again.
+    """
+    emitted = read_layer(spark, paths, "minute_trend")
+    last_end = emitted.agg(F.max("window_end")).first()[0]
+    silver = spark.read.schema(silver_schema(spark)).parquet(paths.silver)
+    if last_end is not None:
+        silver = silver.where(F.col("timestamp_utc") >= F.lit(last_end).cast("timestamp"))
+    return emitted.unionByName(aqi_reports.minute_trend(silver))
+
+
+# --- Jobs over a landed topic: drain the layers into new tables and return one -----------
+
+
+def _drained(spark: SparkSession, root: str, *layers: Callable[[SparkSession, AqiPaths], StreamingQuery]) -> AqiPaths:
+    """Streams ``aqi_messages`` below ``root`` through Bronze and then the given layers."""
+    ensure_utc(spark)
+    paths = AqiPaths(scratch_path(spark, "aqi-layers"))
+    # As a pattern the path may be one file or a folder of files.
+    start_bronze(landed_messages(spark, f"{root.rstrip('/')}/aqi_messages.parquet*"), paths).awaitTermination()
+    for start in layers:
+        start(spark, paths).awaitTermination()
+    return paths
+
+
+def bronze_job(spark: SparkSession, root: str) -> DataFrame:
+    """The Bronze table after streaming the landed topic into it."""
+    return read_layer(spark, _drained(spark, root), "bronze").select(*BRONZE_COLUMNS)
+
+
+def silver_job(spark: SparkSession, root: str) -> DataFrame:
+    """The Silver table after streaming the landed topic through Bronze."""
+    return read_layer(spark, _drained(spark, root, start_silver), "silver")
+
+
+def gold_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after streaming the landed topic through Bronze and Silver."""
+    return read_layer(spark, _drained(spark, root, start_silver, start_gold), "fact_air_quality")
+
+
+def minute_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    """All minute windows of the landed topic, streamed from Silver."""
+    return closed_minute_trend(spark, _drained(spark, root, start_silver, start_minute_trend))

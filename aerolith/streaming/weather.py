@@ -2,10 +2,10 @@
 the calendar and is upserted into the weather fact table.
 
 Snapshot responses land as Parquet rows (run_ts, location_ids, payload). Every micro-batch
-is handled by ``SnapshotBatch``: it appends the raw runs and their Silver rows (both
-partitioned by run time), writes rejected runs to a quarantine, adds new dates to the date
-dimension, and upserts the rows into the fact table, rewriting only the month partitions
-whose content changed. The fact table is created (and an older one migrated) on first use,
+is handled by ``SnapshotBatch``: it stores the raw runs, their Silver rows and rejects by
+run time, adds new dates to the date dimension, and upserts the rows into the fact table,
+rewriting only the month partitions whose content changed. A run that arrives again
+replaces itself, and one that arrives late changes no fact of a newer run. The fact table is created (and an older one migrated) on first use,
 so the job works whether or not the daily job ran before it.
 """
 
@@ -73,13 +73,25 @@ class SnapshotBatch:
             overwrite_partitions(runs.withColumn("run", RUN_KEY), self.paths.table("bronze_snapshots"), ["run"])
             silver = weather_star.snapshot_silver(runs, self.sites).persist()
             overwrite_partitions(silver.withColumn("run", RUN_KEY), self.paths.table("silver_snapshots"), ["run"])
-            weather_star.snapshot_rejects(runs).write.mode("append").parquet(self.paths.table("snapshot_rejects"))
+            rejects = weather_star.snapshot_rejects(runs).withColumn("run", RUN_KEY)
+            overwrite_partitions(rejects, self.paths.table("snapshot_rejects"), ["run"])
             self._extend_calendar(silver)
-            self._upsert(silver)
+            self._upsert(self._newest(silver))
             silver.unpersist()
         finally:
             runs.unpersist()
 
+    def _newest(self, silver: DataFrame) -> DataFrame:
+        """Rows that no newer stored run has replaced; a run may arrive after its successors."""
+        stored = _read(silver.sparkSession, self.paths.table("silver_snapshots"))
+        first = silver.agg(F.min("run_ts")).first()[0]
+        if stored is None or first is None:
+            return silver
+        later = stored.where(F.col("run_ts") > F.lit(first).cast("timestamp"))
+        newest = later.groupBy(*weather_star.KEY).agg(F.max("run_ts").alias("newest"))
+        replaced = F.coalesce(F.col("newest") > F.col("run_ts"), F.lit(False))
+        return silver.join(newest, weather_star.KEY, "left").where(~replaced).select(*silver.columns)
+
     def _extend_calendar(self, silver: DataFrame) -> None:
         spark = silver.sparkSession
         stored = _read(spark, self.paths.table("dim_date"))

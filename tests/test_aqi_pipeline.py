@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from aerolith.operators.arrival import with_arrival_units
 from aerolith.plans import aqi, aqi_jobs
 from aerolith.sources.tables import read_table
 
@@ -83,21 +84,22 @@ def test_silver_matches_rule(spark, request, which):
         assert g["us_aqi"] == e["us_aqi"] and g["pm2_5"] == e["pm2_5"]
 
 
-def test_lateness_independent_of_bucket_width(spark, odd):
-    valid = aqi.parse_messages(read_table(spark, odd, "aqi_messages")).where(aqi.is_valid_event())
-    keys = ["topic", "partition", "offset", "late"]
-    wide = aqi.flag_lateness(valid, width_micros=10**15).select(*keys)
-    narrow = aqi.flag_lateness(valid, width_micros=3600 * 10**6).select(*keys)
-    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
-    # A tiny target forces overfull buckets to be split into finer units.
-    from aerolith.operators.arrival import arrival_units
-
-    ten_days = 10 * 86400 * 10**6
-    units = valid.select(arrival_units(valid, "broker_ts", ten_days, 50).alias("u")).distinct().count()
-    buckets = valid.select(F.floor(F.unix_micros("broker_ts") / ten_days)).distinct().count()
-    assert units > buckets
-    split = aqi.flag_lateness(valid, width_micros=ten_days, rows_per_bucket=50).select(*keys)
-    assert wide.exceptAll(split).count() == 0 and split.exceptAll(wide).count() == 0
+@pytest.mark.parametrize("arrivals", ["as landed", "one far too early", "all at one instant"])
+def test_lateness_units_are_even_and_change_nothing(spark, small, arrivals):
+    valid = aqi.parse_messages(read_table(spark, small, "aqi_messages")).where(aqi.is_valid_event())
+    valid = valid.dropDuplicates(["partition", "offset"])
+    if arrivals == "one far too early":
+        first = (F.col("partition") == 0) & (F.col("offset") == valid.where("partition = 0").agg(F.min("offset")).first()[0])
+        valid = valid.withColumn("broker_ts", F.when(first, F.lit("1970-01-01").cast("timestamp")).otherwise(F.col("broker_ts")))
+    elif arrivals == "all at one instant":
+        valid = valid.withColumn("broker_ts", F.lit("2026-07-01").cast("timestamp"))
+    target = 50
+    units = with_arrival_units(valid, aqi.ARRIVAL_ORDER, target).groupBy("_unit").count().collect()
+    assert len(units) > 5 and max(u["count"] for u in units) <= 2 * target
+    keys = ["partition", "offset", "late", "watermark"]
+    whole = aqi.flag_lateness(valid).select(*keys).collect()
+    split = aqi.flag_lateness(valid, rows_per_unit=target).select(*keys).collect()
+    assert sorted(whole) == sorted(split)
 
 
 def test_stream_metrics_balance(spark, odd):

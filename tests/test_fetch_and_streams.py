@@ -1,7 +1,9 @@
 """Fetch retries and aborts with a fake transport; streaming layers against batch results."""
 
+import json
 import sys
 import time
+from datetime import datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import Window
@@ -84,6 +86,18 @@ def test_streams_in_chunks_equal_batch(spark, small):
     final = aqi_reports.minute_trend(aqi_jobs.silver(spark, small))
     assert emitted.count() > 0
     assert emitted.exceptAll(final.select(*emitted.columns)).count() == 0
+    assert same(streams.closed_minute_trend(spark, paths), final.select(*emitted.columns))
+
+
+def test_stream_jobs_equal_batch(spark, odd):
+    for job, batch in (
+        (streams.bronze_job, aqi_jobs.bronze),
+        (streams.gold_job, aqi_jobs.fact),
+        (streams.minute_trend_job, aqi_jobs.minute_trend),
+    ):
+        got, expected = job(spark, odd).drop("ingestion_timestamp"), batch(spark, odd).drop("ingestion_timestamp")
+        assert got.columns == expected.columns
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_catchup_equals_single_run(spark, small):
@@ -122,3 +136,22 @@ def test_snapshot_stream_equals_batch(spark, small):
     assert streamed.groupBy("weather_id").count().where("count > 1").count() == 0
     silver = spark.read.parquet(paths.table("silver_snapshots"))
     assert silver.count() == weather_star.snapshot_silver(snapshots, sites).count()
+
+
+def test_late_and_repeated_snapshot_runs(spark, small):
+    from aerolith.streaming import weather as weather_streams
+
+    # Made-up runs of one site: both report the same quarter hour, the newer one arrives first.
+    def run(minute, temperature):
+        payload = json.dumps([{"current": {"time": "2026-08-01T10:00", "temperature_2m": temperature}}, {"current": {}}])
+        schema = weather_streams.SNAPSHOT_SCHEMA
+        return spark.createDataFrame([(datetime(2026, 8, 1, 4, minute), [7, 8], payload)], schema)
+
+    paths = weather_streams.WeatherPaths(scratch_path(spark, "late-snapshots"))
+    handle = weather_streams.SnapshotBatch(paths, read_table(spark, small, "weather_sites"))
+    for batch_id, batch in enumerate([run(45, 22.0), run(30, 21.0), run(30, 21.0)]):
+        handle(batch, batch_id)
+    facts = spark.read.parquet(paths.table("fact_weather_hourly")).collect()
+    assert [(r.location_id, r.temperature_2m) for r in facts] == [(7, 22.0)]
+    assert spark.read.parquet(paths.table("silver_snapshots")).count() == 2
+    assert spark.read.parquet(paths.table("snapshot_rejects")).count() == 2

@@ -230,8 +230,16 @@ def test_written_run_is_idempotent(spark, small):
     assert first["facts"] > 0 and first["silver"] > 0
     second = weather_jobs.write_daily_run(spark, small, warehouse)
     assert all(v == 0 for v in second.values()), second
-    stored = spark.read.parquet(f"{warehouse}/fact_weather_hourly").drop("month_key")
-    assert stored.count() == weather_jobs.daily_run_facts(spark, small).count()
+    stored = spark.read.parquet(f"{warehouse}/fact_weather_hourly").drop("month_key", "weather_id")
+    merged = weather_jobs.daily_run(weather_jobs.inputs(spark, small)).facts.select(*stored.columns)
+    assert stored.exceptAll(merged).count() == 0 and merged.exceptAll(stored).count() == 0
+    manifests = spark.read.parquet(f"{warehouse}/manifests")
+    assert manifests.where("ingested_at_utc is null or city is null").count() == 0
+    newest = manifests.where("year = 2026").agg(F.max("last_incremental_end")).first()[0]
+    assert newest == "2026-08-30"  # the document of the 31st has no times and is refused
+    silver = spark.read.parquet(f"{warehouse}/silver")
+    files = silver.select("location_id", "year", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("location_id", "year").count().where("count > 1").count() == 0
 
 
 def test_table_creation_is_idempotent(spark):
