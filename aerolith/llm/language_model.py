@@ -1,15 +1,16 @@
 """Log-probability of texts under prediction by partial matching, beside a word-count baseline.
 
 The model reads a text's lower-cased words, one blank between them and an end after the last,
-byte by byte. A trie of contexts up to five bytes long holds what followed each context in
-all training texts. The longest context predicts a byte it has seen; otherwise it escapes to
-the next shorter one, which no longer counts the bytes already ruled out. As the trie is
-complete before scoring starts, every escape path can be followed once in advance, and
-scoring a byte is finding its longest context and reading one number.
-
-The baseline needs the count of each word over all training texts. Words travel packed by
-batch of texts to buckets of word hashes, which hold their counts, and each text's share of
-the sum travels back.
+byte by byte. All contexts up to five bytes long that training texts hold are counted with what
+followed them. The longest context predicts a byte it has seen; otherwise it escapes to the
+next shorter one, which no longer counts the bytes already ruled out.
+
+The counts stay in Spark. Partitions of contexts with the same nearest bytes work out the
+probability of every byte that any text has after its context. Texts travel in pieces: each
+asks buckets of hashes for the probabilities of its distinct contexts and gets them back.
+
+The baseline needs the count of each word over all training texts. Words go to buckets in the
+same way, and each text's share of the sum travels back.
 """
 
 from __future__ import annotations
@@ -18,25 +19,30 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.samples import fold, held_out
 from aerolith.llm.sizing import partitions_for
-from aerolith.llm.words import pieces, text_bytes, word_hashes, word_starts
+from aerolith.llm.words import mix, pieces, text_bytes, word_hashes, word_starts
 from aerolith.session import materialize
 
 ORDER = 5
-BITS = 6
-CLASSES = 1 << BITS  # the commonest bytes; 0 is the end of a text, the last one stands for all rare bytes
-_END, _RARE = 0, CLASSES - 1
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-SENT = "bucket int, piece long, row array<long>, doc_id array<long>, n_tokens array<long>, score array<double>, "
-SENT += "word binary, uses binary, text binary, times binary, learned binary"
-SUMS = "piece long, doc_id array<long>, n_tokens array<long>, score array<double>, text binary, sums binary, known binary, words long, kinds long"
+BITS = 8
+SYMBOLS = 1 << BITS  # byte values; 0 is the end of a text
+NEAR = 2  # there are few contexts this short in any corpus, so all tasks can have them all
+PIECE_BYTES = 4 << 20
+_SPACE = np.zeros(256, bool)
+_SPACE[[9, 10, 11, 12, 13, 32]] = True
+_READ = np.arange(256, dtype=np.uint8)
+_READ[65:91] += 32
+_READ[0] = 1
+_READ[_SPACE] = 32
+PACKED = "piece long, doc_id array<long>, learned array<boolean>, text array<string>"
+ASKED = "bucket int, piece long, code binary, chance binary"
+SENT = "bucket int, piece long, word binary, uses binary, text binary, times binary, learned binary"
+SUMS = "piece long, text binary, sums binary, known binary, words long, kinds long"
 
 
 def spelling(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -46,169 +52,234 @@ def spelling(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     a byte 0 inside a word reads as 1.
     """
     data, bounds = text_bytes(texts)
-    inside, starts = word_starts(data, bounds)
-    size = np.diff(bounds)
-    words = np.searchsorted(starts, bounds)
-    length = np.append(0, np.cumsum(inside))[bounds]
-    each = np.diff(length) + np.maximum(np.diff(words), 1) + ORDER
-    first = np.append(0, np.cumsum(each))
+    space = _SPACE[data]
+    # Of the white space after a word the first byte stays, as a blank, unless no word follows.
+    keep = ~space
+    keep[1:] |= ~space[:-1]
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    keep[starts] = ~space[starts]
+    kept = _READ[data[keep]]
+    size = np.add.reduceat(keep, starts, dtype=np.int64) if len(starts) else np.empty(0, np.int64)
+    last = np.cumsum(size)[size > 0] - 1
+    last = last[kept[last] == 32]
+    each = np.zeros(len(texts), np.int64)
+    each[np.diff(bounds) > 0] = size
+    each -= np.bincount(np.searchsorted(np.cumsum(each), last, "right"), minlength=len(texts))
+    first = np.append(0, np.cumsum(each + ORDER + 1))
+    letters = np.ones(first[-1], bool)
+    letters[(first[:-1, None] + np.arange(ORDER)).reshape(-1)] = False
+    letters[first[1:] - 1] = False
     out = np.zeros(first[-1], np.uint8)
-    # A byte's place: its rank among its text's word bytes, plus the words begun before its own.
-    row = np.repeat(np.arange(len(size)), size)[inside]
-    begun = np.cumsum(np.bincount(starts, minlength=len(data)))[inside] - 1 if len(data) else np.empty(0, np.int64)
-    place = first[row] + ORDER + np.arange(len(row)) - length[row] + begun - words[row]
-    out[place] = np.maximum(_LOWER[data[inside]], 1)
-    later = np.flatnonzero(np.diff(row, prepend=-1) == 0)
-    gaps = later[np.diff(begun, prepend=-1)[later] > 0]
-    out[place[gaps] - 1] = 32
+    out[letters] = np.delete(kept, last)
     return out, first
 
 
-def contexts(read: np.ndarray, first: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """For each byte after the leading ends: the classes before it and its own, as one number."""
-    kind = classes[read].astype(np.int64)
-    count = max(len(kind) - ORDER, 0)
+def contexts(read: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each byte after the leading ends: the bytes before it and its own, as one number."""
+    count = max(len(read) - ORDER, 0)
     code = np.zeros(count, np.int64)
     for k in range(ORDER + 1):
-        code = (code << BITS) | kind[k : k + count]
+        code <<= BITS
+        code |= read[k : k + count]
     keep = np.ones(count, bool)
     keep[(first[1:-1, None] - ORDER + np.arange(ORDER)).reshape(-1)] = False
     return code[keep]
 
 
-def byte_classes(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each byte, and the log-probability of a rare byte within its class."""
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(256, np.int64)
-        for batch in pieces(batches, "text"):
-            seen += np.bincount(_LOWER[text_bytes(batch.column("text"))[0]], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(seen)], ["byte", "n"])
-
-    total = np.zeros(256)
-    for row in texts.mapInArrow(tally, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        total[row.byte] = row.n
-    order = [b for b in np.argsort(-total, kind="stable").tolist() if b]
-    classes = np.full(256, _RARE, np.uint8)
-    classes[order[: CLASSES - 2]] = np.arange(1, CLASSES - 1)
-    classes[0] = _END
-    rare = np.where(classes == _RARE, total + 1, 0)
-    return classes, np.where(classes == _RARE, np.log10(np.maximum(rare, 1) / rare.sum()), 0.0)
-
-
-def follow_escapes(levels: list[np.ndarray]) -> np.ndarray:
-    """log10 of each class's probability in each row's context, longest context's counts first.
-
-    A context that saw n bytes of d kinds, those ruled out aside, gives a kind its count of
-    n + d parts and the escape d. What no context saw is shared evenly.
+def add_up(codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in order, and the sum of each one's times."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[new], np.add.reduceat(times[order], new) if len(new) else times
+
+
+def distinct(codes: np.ndarray) -> np.ndarray:
+    """The different codes in order; for many codes much faster than ``np.unique``."""
+    codes = np.sort(codes)
+    return codes[np.flatnonzero(np.diff(codes, prepend=-1))]
+
+
+def places(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted number stands in the ordered ``keys``; their length if it does not."""
+    at = np.searchsorted(keys, wanted)
+    at[np.append(keys, -1)[at] != wanted] = len(keys)
+    return at
+
+
+def follow_escapes(codes: np.ndarray, times: np.ndarray, near: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 of the probability of each code's last byte after the bytes before it.
+
+    ``codes`` are distinct, with how often training texts have them, and complete for the
+    nearest ``NEAR + 1`` context bytes that occur; ``near`` has the counts of all codes with
+    ``NEAR`` context bytes. A context that saw n bytes of d kinds, those ruled out aside, gives
+    a kind its count of n + d parts and the escape d. What no context saw is shared evenly.
+
+    A shorter context has seen all that a longer one has, so what is ruled out in it is just
+    what the next longer one saw.
     """
-    chance = np.zeros(levels[0].shape)
-    left = np.ones((len(chance), 1))
-    open_ = np.ones(chance.shape, bool)
-    for seen in levels:
-        live = np.where(open_, seen, 0).astype(float)
-        kinds = (live > 0).sum(axis=1, keepdims=True)
-        rest = open_.sum(axis=1, keepdims=True) > kinds
+    chance = np.zeros(len(codes))
+    todo, left = np.arange(len(codes)), np.ones(len(codes))
+    known, count = add_up(codes[times > 0], times[times > 0])
+    # Of the next longer contexts: their codes, each one's context, and the kinds a context saw.
+    longer, owner, ruled = known[:0], known[:0], np.zeros(1, np.int64)
+    held = np.zeros(len(codes), np.int64)
+    for length in range(ORDER, -1, -1):
+        mask = (1 << BITS * (length + 1)) - 1
+        if length == NEAR:
+            known, count = near
+        elif length < ORDER:
+            known, count = add_up(known & mask, count)
+        found, row, kinds = np.unique(known >> BITS, return_inverse=True, return_counts=True)
+        kinds, total = np.append(kinds, 0), np.bincount(row, count, len(found) + 1)
+        count_or_0 = np.append(count, 0)
+        ruled_times = np.bincount(owner, count_or_0[places(known, longer & mask)], len(ruled))
+        part = codes[todo] & mask
+        here = places(found, part >> BITS)
+        new = kinds[here] - ruled[held]
         # With nothing left to escape to, the kinds share everything.
-        parts = np.maximum(live.sum(axis=1, keepdims=True) + kinds * rest, 1)
-        chance += left * live / parts
-        left = left * np.where(kinds > 0, kinds * rest / parts, 1)
-        open_ &= live == 0
-    chance += np.where(open_, left / np.maximum(open_.sum(axis=1, keepdims=True), 1), 0)
-    return np.log10(np.maximum(chance, 1e-30)).astype(np.float32)
-
-
-class Places:
-    """Finds the place of many whole numbers in a list at once, by a few hashed tables."""
-
-    def __init__(self, keys: np.ndarray):
-        self.tables = []
-        left = np.arange(len(keys))
-        while len(left):
-            bits = max(int(4 * len(left)).bit_length(), 4)
-            factor = np.uint64(0x9E3779B97F4A7C15 + 2 * len(self.tables))
-            held, place = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.int32)
-            slot = self._slots(keys[left], factor, bits)
-            held[slot], place[slot] = keys[left], left
-            self.tables.append((held, place, factor, bits))
-            left = left[held[slot] != keys[left]]
-
-    @staticmethod
-    def _slots(keys: np.ndarray, factor: np.uint64, bits: int) -> np.ndarray:
-        return (keys.astype(np.uint64) * factor >> np.uint64(64 - bits)).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key, or -1."""
-        found = np.full(len(keys), -1, np.int64)
-        for held, place, factor, bits in self.tables:
-            todo = np.flatnonzero(found < 0)
-            slot = self._slots(keys[todo], factor, bits)
-            hit = held[slot] == keys[todo]
-            found[todo[hit]] = place[slot[hit]]
-        return found
-
-
-class Trie:
-    """Contexts of each length with the log-probabilities of what follows them."""
-
-    def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]]):
-        """``counts``: for each length from 0 the packed context and byte class, and how often."""
-        self.places, tables = [], []
-        for codes, times in counts:
-            keys, row = np.unique(codes >> BITS, return_inverse=True)
-            table = np.zeros((len(keys) + 1, CLASSES), np.float32)  # the last row is for unknown contexts
-            table[row, codes & (CLASSES - 1)] = times
-            self.places.append((keys, Places(keys)))
-            tables.append(table)
-        self.chances = []
-        for length, (keys, _) in enumerate(self.places):
-            done = [np.empty((0, CLASSES), np.float32)]
-            for low in range(0, len(keys), 8192):
-                part = keys[low : low + 8192]
-                levels = [tables[k][self.places[k][1].find(part & ((1 << BITS * k) - 1))] for k in range(length, -1, -1)]
-                done.append(follow_escapes(levels))
-            self.chances.append(np.concatenate(done))
-        self.places = [p for _, p in self.places]
-
-    def score(self, codes: np.ndarray) -> np.ndarray:
-        out = np.full(len(codes), -np.log10(CLASSES))
-        todo = np.arange(len(codes))
-        for length in range(len(self.places) - 1, -1, -1):
-            part = codes[todo]
-            row = self.places[length].find((part >> BITS) & ((1 << BITS * length) - 1))
-            hit = row >= 0
-            out[todo[hit]] = self.chances[length][row[hit], part[hit] & (CLASSES - 1)]
-            todo = todo[~hit]
-        return out
-
-
-def learn_contexts(texts: DataFrame, classes: np.ndarray, size: int = 1 << 15, held: int = 1 << 20) -> Trie:
-    """A trie of the ``size`` commonest contexts of each length, counted over all texts.
-
-    ``size`` bounds what the driver gathers and what scoring tasks hold at any corpus size;
-    ``held`` is about how many contexts a counting task keeps in memory.
+        escape = new * (SYMBOLS - ruled[held] > new)
+        parts = np.maximum(total[here] - ruled_times[held] + escape, 1)
+        own = count_or_0[places(known, part)]
+        chance[todo] = left * own / parts
+        miss = own == 0
+        left = (left * np.where(new > 0, escape / parts, 1))[miss]
+        todo, held = todo[miss], here[miss]
+        longer, owner, ruled = known, row, kinds
+    chance[todo] = left / np.maximum(SYMBOLS - ruled[held], 1)
+    return np.log10(np.maximum(chance, 1e-300)).astype(np.float32)
+
+
+def to_bytes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second ones and so on, which compresses far better."""
+    return np.ascontiguousarray(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def from_bytes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
+
+
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts about a megabyte at a time, as each byte's context takes eight."""
+    for part in pieces([pa.RecordBatch.from_arrays([texts], ["text"])], "text", 1 << 20):
+        yield part.column("text")
+
+
+def all_contexts(texts: pa.Array) -> np.ndarray:
+    return distinct(np.concatenate([distinct(contexts(*spelling(part))) for part in slices(texts)]))
+
+
+def add_chances(texts: pa.Array, kinds: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Each text's sum of its contexts' log-probabilities; ``kinds`` are in order."""
+    read, first = spelling(texts)
+    codes = contexts(read, first)
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.diff(codes, prepend=-1) > 0
+    cost = np.empty(len(codes))
+    cost[order] = chance[np.searchsorted(kinds, codes[new])][np.cumsum(new) - 1]
+    return np.add.reduceat(cost, first[:-1] - ORDER * np.arange(len(texts)))
+
+
+def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that gets any of the hashes, and the places of those in order."""
+    bucket = (hashes >> np.uint64(33)).astype(np.int64) % buckets
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(edges)).tolist():
+        yield b, order[edges[b] : edges[b + 1]]
+
+
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Numbered pieces of about ``PIECE_BYTES`` of text, one a row."""
+    piece = TaskContext.get().partitionId() << 32
+    for batch in pieces(batches, "text", PIECE_BYTES):
+        lists = [pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column(c)) for c in ("doc_id", "learned", "text")]
+        yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), *lists], ["piece", "doc_id", "learned", "text"])
+        piece += 1
+
+
+def count_contexts(packed: DataFrame, held: int = 1 << 20) -> DataFrame:
+    """(code, n): each context and byte of any text, and how often learned texts have them.
+
+    ``held`` is about how many of them a counting task keeps in memory.
     """
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, times = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in pieces(batches, "text", 1 << 20):
-            new, seen = np.unique(contexts(*spelling(batch.column("text")), classes), return_counts=True)
-            codes, row = np.unique(np.append(codes, new), return_inverse=True)
-            times = np.bincount(row, np.append(times, seen), len(codes)).astype(np.int64)
-            # Partial counts leave the task once there are many; Spark adds them up.
-            if len(codes) > held:
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "n"])
-                codes, times = codes[:0].copy(), times[:0].copy()
+        for batch in batches:
+            for learned, text in zip(batch.column("learned"), batch.column("text")):
+                taught = np.asarray(learned.values.to_numpy(zero_copy_only=False), bool)
+                for use in (True, False):
+                    for part in slices(text.values.filter(pa.array(taught == use))):
+                        new = contexts(*spelling(part))
+                        new, seen = add_up(new, np.full(len(new), int(use)))
+                        codes, times = add_up(np.append(codes, new), np.append(times, seen))
+                # Partial counts leave the task once there are many; Spark adds them up.
+                if len(codes) > held:
+                    yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "n"])
+                    codes, times = codes[:0].copy(), times[:0].copy()
         yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(times)], ["code", "n"])
 
-    total = F.sum("n").alias("n")
-    level = materialize(texts.mapInArrow(tally, "code long, n long").groupBy("code").agg(total), "byte-contexts")
-    counts = []
-    for length in range(ORDER, -1, -1):
-        level = level.groupBy(F.col("code").bitwiseAND((1 << BITS * (length + 1)) - 1).alias("code")).agg(total)
-        context = F.shiftright("code", BITS).alias("context")
-        common = level.groupBy(context).agg(total).orderBy(F.desc("n"), "context").limit(size).select("context")
-        kept = level.withColumn("context", context).join(F.broadcast(common), "context").select("code", "n").toArrow()
-        counts.append((kept["code"].to_numpy(), kept["n"].to_numpy()))
-    return Trie(counts[::-1])
+    counted = packed.select("learned", "text").mapInArrow(tally, "code long, n long")
+    return materialize(counted.groupBy("code").agg(F.sum("n").alias("n")), "byte-contexts")
+
+
+def context_chances(counts: DataFrame, buckets: int) -> DataFrame:
+    """Rows of ``ASKED`` without a piece: the log-probability of every code, packed by bucket."""
+    short = F.col("code").bitwiseAND((1 << BITS * (NEAR + 1)) - 1).alias("code")
+    table = counts.where("n > 0").groupBy(short).agg(F.sum("n").alias("n")).orderBy("code").toArrow()
+    near = table["code"].to_numpy(), table["n"].to_numpy()
+
+    def work_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column("code").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if not parts:
+            return
+        codes, times = (np.concatenate(p) for p in zip(*parts))
+        chance = follow_escapes(codes, times, near)
+        for b, part in by_bucket(mix(codes.astype(np.uint64)), buckets):
+            row = {"bucket": b, "code": to_bytes(codes[part]), "chance": to_bytes(chance[part])}
+            yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+    schema = arrow_schema(ASKED)
+    nearest = F.shiftright("code", BITS).bitwiseAND((1 << BITS * (NEAR + 1)) - 1)
+    return counts.repartition(buckets, nearest).mapInArrow(work_out, ASKED)
+
+
+def ask_chances(packed: DataFrame, buckets: int) -> DataFrame:
+    """(piece, bucket, chance): log-probabilities of each piece's distinct contexts, in their order by bucket."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, texts in zip(batch.column("piece").to_pylist(), batch.column("text")):
+                codes = all_contexts(texts.values)
+                for b, part in by_bucket(mix(codes.astype(np.uint64)), buckets):
+                    yield pa.RecordBatch.from_pylist([{"bucket": b, "piece": piece, "code": to_bytes(codes[part])}], schema=schema)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked, known = [], []
+        for batch in batches:
+            for row in batch.to_pylist():
+                (known if row["piece"] is None else asked).append(row)
+        if not known:
+            return
+        codes = np.concatenate([from_bytes(r["code"], np.int64) for r in known])
+        chance = np.concatenate([from_bytes(r["chance"], np.float32) for r in known])
+        order = np.argsort(codes)
+        codes, chance = codes[order], chance[order]
+        for r in asked:
+            found = to_bytes(chance[places(codes, from_bytes(r["code"], np.int64))])
+            yield pa.RecordBatch.from_arrays([pa.array([r["piece"]]), pa.array([r["bucket"]], pa.int32()), pa.array([found])], ["piece", "bucket", "chance"])
+
+    schema = arrow_schema(ASKED)
+    asked = packed.select("piece", "text").mapInArrow(ask, ASKED).union(context_chances(count_contexts(packed), buckets))
+    return asked.repartition(buckets, "bucket").mapInArrow(answer, "piece long, bucket int, chance binary")
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    return to_arrow_schema(_parse_datatype_string(ddl))
 
 
 def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
@@ -219,119 +290,102 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     null or empty text is one token. ``base_score`` adds 0.1 to every count; ``score`` is the
     context model's log10 probability of the text. Every row is scored by itself, repeated ones too.
     """
-    rows = documents.select("doc_id", "text")
     learned = F.coalesce(fold(F.col("doc_id"), folds) != 0, F.lit(False))
-    training = rows.where(learned).select("text")
-    classes, rare = byte_classes(training)
-    trie = learn_contexts(training, classes)
+    rows = documents.select(F.col("doc_id").cast("long"), learned.alias("learned"), "text")
     buckets = partitions_for(rows, "text")
-
-    def chances(texts: pa.Array) -> np.ndarray:
-        """The log-probability of each text."""
-        read, first = spelling(texts)
-        spelt = np.ones(len(read), bool)
-        spelt[(first[:-1, None] + np.arange(ORDER)).reshape(-1)] = False
-        cost = trie.score(contexts(read, first, classes)) + rare[read[spelt]]
-        return np.add.reduceat(cost, first[:-1] - ORDER * np.arange(len(texts)))
+    packed = materialize(rows.mapInArrow(pack, PACKED), "text-pieces")
+    chances = ask_chances(packed, buckets)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = TaskContext.get().partitionId() << 32
-        for batch in pieces(batches, "text"):
-            score = np.concatenate([chances(part.column("text")) for part in pieces([batch], "text", 1 << 19)])
-            words, bounds = word_hashes(batch.column("text"), fold_case=True)
-            text = np.repeat(np.arange(batch.num_rows, dtype=np.int32), np.diff(bounds))
-            order = np.lexsort((text, words))
-            words, text = words[order], text[order]
-            new = np.ones(len(words), bool)
-            new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
-            at = np.flatnonzero(new)
-            times = np.diff(np.append(at, len(words))).astype(np.int32)
-            words, text = words[at], text[at]
-            kind = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
-            uses = np.diff(np.append(kind, len(words))).astype(np.int32)
-            bucket = (words[kind] >> np.uint64(33)).astype(np.int64) % buckets
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            taught = np.asarray(batch.column("learned").to_numpy(zero_copy_only=False), bool)
-            out = []
-            for b in np.flatnonzero(np.diff(edges)).tolist():
-                part = order[edges[b] : edges[b + 1]]
-                entries = np.arange(uses[part].sum()) + np.repeat(kind[part] - (np.cumsum(uses[part]) - uses[part]), uses[part])
-                out.append({
-                    "bucket": b, "piece": piece, "word": words[kind[part]].tobytes(), "uses": uses[part].tobytes(),
-                    "text": text[entries].tobytes(), "times": times[entries].tobytes(), "learned": np.packbits(taught[text[entries]]).tobytes(),
-                })
-            out.append({
-                "bucket": piece % buckets, "piece": piece, "doc_id": batch.column("doc_id").to_pylist(),
-                "n_tokens": (np.diff(bounds) + 1).tolist(), "score": score.tolist(),
-            })
-            yield pa.RecordBatch.from_pylist(out, schema=sent_schema)
-            piece += 1
+        for batch in batches:
+            for piece, learned, texts in zip(*(batch.column(c) for c in ("piece", "learned", "text"))):
+                piece, texts = piece.as_py(), texts.values
+                out = []
+                words, bounds = word_hashes(texts, fold_case=True)
+                text = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
+                order = np.lexsort((text, words))
+                words, text = words[order], text[order]
+                new = np.ones(len(words), bool)
+                new[1:] = (words[1:] != words[:-1]) | (text[1:] != text[:-1])
+                at = np.flatnonzero(new)
+                times = np.diff(np.append(at, len(words))).astype(np.int32)
+                words, text = words[at], text[at]
+                kind = np.flatnonzero(np.append(True, words[1:] != words[:-1])[: len(words)])
+                uses = np.diff(np.append(kind, len(words))).astype(np.int32)
+                taught = np.asarray(learned.values.to_numpy(zero_copy_only=False), bool)
+                for b, part in by_bucket(words[kind], buckets):
+                    entries = np.arange(uses[part].sum()) + np.repeat(kind[part] - (np.cumsum(uses[part]) - uses[part]), uses[part])
+                    out.append({
+                        "bucket": b, "piece": piece, "word": to_bytes(words[kind[part]]), "uses": to_bytes(uses[part]),
+                        "text": to_bytes(text[entries]), "times": to_bytes(times[entries]), "learned": np.packbits(taught[text[entries]]).tobytes(),
+                    })
+                yield pa.RecordBatch.from_pylist(out, schema=sent_schema)
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["word"] is None:
-                    yield pa.RecordBatch.from_pylist([{k: row[k] for k in ("piece", "doc_id", "n_tokens", "score")}], schema=sums_schema)
-                else:
-                    parts.append(row)
+        parts = [row for batch in batches for row in batch.to_pylist()]
         if not parts:
             return
-        words = np.concatenate([np.frombuffer(p["word"], np.uint64) for p in parts])
+        words = np.concatenate([from_bytes(p["word"], np.uint64) for p in parts])
         kinds, number = np.unique(words, return_inverse=True)
         count, done, at = np.zeros(len(kinds)), 0, []
         for p in parts:
-            uses = np.frombuffer(p["uses"], np.int32)
+            uses = from_bytes(p["uses"], np.int32)
             at.append(np.repeat(number[done : done + len(uses)], uses))
             done += len(uses)
             taught = np.unpackbits(np.frombuffer(p["learned"], np.uint8), count=len(at[-1]))
-            np.add.at(count, at[-1], np.frombuffer(p["times"], np.int32) * taught)
+            np.add.at(count, at[-1], from_bytes(p["times"], np.int32) * taught)
         value = np.log10(count + 0.1)
         totals = {"words": int(count.sum()), "kinds": int((count > 0).sum())}
         for p, kind in zip(parts, at):
-            text, times = np.frombuffer(p["text"], np.int32), np.frombuffer(p["times"], np.int32)
+            text, times = from_bytes(p["text"], np.int32), from_bytes(p["times"], np.int32)
             some = np.unique(text)
             sums = np.bincount(text, times * value[kind])[some]
             known = np.bincount(text, times * (count[kind] > 0))[some].astype(np.int64)
-            row = {"piece": p["piece"], "text": some.astype(np.int32).tobytes(), "sums": sums.tobytes(), "known": known.tobytes()}
+            row = {"piece": p["piece"], "text": to_bytes(some), "sums": to_bytes(sums), "known": to_bytes(known)}
             yield pa.RecordBatch.from_pylist([row | totals], schema=sums_schema)
             totals = {}
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    sent_schema = to_arrow_schema(_parse_datatype_string(SENT))
-    sums_schema = to_arrow_schema(_parse_datatype_string(SUMS))
-    sent = rows.withColumn("learned", learned).mapInArrow(send, SENT)
+    sent_schema, sums_schema = arrow_schema(SENT), arrow_schema(SUMS)
+    sent = packed.select("piece", "learned", "text").mapInArrow(send, SENT)
     settled = materialize(sent.repartition(buckets, "bucket").mapInArrow(settle, SUMS), "word-shares")
     total = settled.agg(F.sum("words"), F.sum("kinds")).first()
-    ends = training.count()
+    ends = rows.where("learned").count()
     tokens, kinds = (total[0] or 0) + ends, (total[1] or 0) + (ends > 0)
     share = float(np.log10(tokens + 0.1 * (kinds + 1)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, shares = {}, {}
+        bodies, shares = {}, {}
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["doc_id"] is not None:
-                    texts[row["piece"]] = row
+            for k, piece in enumerate(batch.column("piece").to_pylist()):
+                row = batch.slice(k, 1)
+                if row.column("texts")[0].is_valid:
+                    bodies[piece] = row.column("doc_id")[0].values, row.column("texts")[0].values
                 else:
-                    shares.setdefault(row["piece"], []).append(row)
-        for piece, row in texts.items():
-            count = np.array(row["n_tokens"], np.int64)
+                    shares.setdefault(piece, []).append(row.drop_columns(["doc_id", "texts"]).to_pylist()[0])
+        for piece, (ids, texts) in bodies.items():
+            kinds = all_contexts(texts)
+            chance = np.zeros(len(kinds))
+            asked = dict(by_bucket(mix(kinds.astype(np.uint64)), buckets))
+            data, bounds = text_bytes(texts)
+            count = np.diff(np.searchsorted(word_starts(data, bounds)[1], bounds)) + 1
             base = np.log10(ends + 0.1) - count * share
             known = np.full(len(count), int(ends > 0))
             for part in shares.get(piece, []):
-                at = np.frombuffer(part["text"], np.int32)
-                base[at] += np.frombuffer(part["sums"], np.float64)
-                known[at] += np.frombuffer(part["known"], np.int64)
+                if part["chance"] is not None:
+                    chance[asked[part["bucket"]]] = from_bytes(part["chance"], np.float32)
+                    continue
+                at = from_bytes(part["text"], np.int32)
+                base[at] += from_bytes(part["sums"], np.float64)
+                known[at] += from_bytes(part["known"], np.int64)
+            score = np.concatenate([add_chances(part, kinds, chance) for part in slices(texts)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_id"], pa.int64()), pa.array(count), pa.array(known), pa.array(base), pa.array(row["score"], pa.float64())],
+                [ids, pa.array(count), pa.array(known), pa.array(base), pa.array(score)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"],
             )
 
-    done = settled.repartition(buckets, "piece").mapInArrow(
+    texts = packed.select("piece", "doc_id", F.col("text").alias("texts"))
+    parts = texts.unionByName(settled.drop("words", "kinds"), allowMissingColumns=True).unionByName(chances, allowMissingColumns=True)
+    done = parts.repartition(buckets, "piece").mapInArrow(
         finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return done.select(
