@@ -54,7 +54,7 @@ def _offer(best: np.ndarray, ranges: _Ranges, kind: int, low: np.ndarray, high:
 
 
 def window_anchors(words: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
-    """For each window of ``window`` words, the name of the highest symbol decided inside it.
+    """For each window of ``window`` words, the highest name of a symbol decided inside it.
 
     ``bounds`` are the texts' first words; windows across them get a name too and are for the
     caller to leave out. Equal windows get equal names. A window without such a symbol is
