@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolith.llm.joins import join_spread
 from aerolith.session import materialize
 
 
@@ -14,9 +15,9 @@ def components(edges: DataFrame, name: str) -> DataFrame:
     Alternates two steps until nothing changes: each node's larger neighbours are linked to
     its smallest neighbour, then its smaller ones. Links grow fewer and shorter, so that the
     number of rounds follows the logarithm of the longest chain. Every round is written to the
-    shared scratch folder; only a fingerprint of the links reaches the driver. Both steps
-    spread a node with very many neighbours over tasks, as the smallest one is found by a
-    partial aggregate and handed back by a join.
+    shared scratch folder; only a fingerprint of the links reaches the driver. A node with very
+    many neighbours does not end in one task: its smallest one is found by a partial aggregate
+    and handed back by a join that broadcasts what the busiest nodes need.
     """
     links = edges.where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
@@ -37,7 +38,7 @@ def components(edges: DataFrame, name: str) -> DataFrame:
 def _relink(known: DataFrame, moved: DataFrame) -> DataFrame:
     """Links every neighbour in ``moved``, and the node itself, to the node's smallest neighbour."""
     least = known.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    ends = moved.join(least, "node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+    ends = join_spread(moved, least, ["node"]).select(F.col("other").alias("node"), F.col("least").alias("other"))
     own = least.select("node", F.col("least").alias("other"))
     return ends.union(own).where("node != other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")

@@ -14,10 +14,13 @@ from aerolith.llm import (
     minhash_join,
     neighbours,
     packing,
+    periodic_runs,
+    phrases,
     quality,
     substring_dedup,
     token_files,
     url_filter,
+    vector_duplicates,
 )
 from aerolith.session import scratch_path
 from aerolith.sources.tables import read_table
@@ -94,3 +97,30 @@ def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to, and its number of links."""
     return minhash_join.near_duplicates(read_table(spark, root, "documents"))
+
+
+def periodic_run_digest(documents: DataFrame) -> DataFrame:
+    """Per document the number of its periodic runs, the one with most repeats, and digests of all and of what is left.
+
+    Takes doc_id and text. Ties between runs go to the smallest start, then period.
+    """
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text"))
+    # Exponents are compared as fractions, multiplied out; of equal ones the first run stays.
+    best = F.expr("aggregate(runs, get(runs, 0), (a, b) -> if(b.length * a.period > a.length * b.period, b, a))")
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("(1000 * best.length) div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The class of nearly parallel vectors, within a label, that each vector belongs to, and whether it stays."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_duplicates.near_vectors(vectors).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that stand together most."""
+    return phrases.top_phrases(phrases.score_phrases(read_table(spark, root, "documents")), 2000)
