@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.llm.joins import join_spread
-from aerolith.llm.words import pieces
+from aerolith.llm.sizing import partitions_for
+from aerolith.llm.words import pieces, string_hashes, whole_groups
 from aerolith.session import materialize
 
-EDGES = "lang string, phrase string, words int, a long"
+PACKED = "bucket int, lang string, words int, done boolean, phrases string, times binary"
+COUNTED = "lang string, phrase string, words int, a long"
 #: Decimals hold the products of counts, which may pass 64 bits.
 SCORE = "(1000000BD * cast(a as decimal(16)) * cast(a as decimal(16))) div (cast(l as decimal(19)) * cast(r as decimal(19)))"
 SLICE = 4 << 20
@@ -67,33 +69,91 @@ def count_edges(words: list[bytes], longest: int) -> Iterator[tuple[pa.Array, in
         yield pc.binary_join_element_wise(*parts, b" "), size, np.diff(new, append=len(order))
 
 
-def count_phrases(documents: DataFrame, longest: int = 3) -> DataFrame:
-    """(lang, phrase, words, a): how often each phrase of up to ``longest`` words occurs within pieces of a language's texts.
+def pack(lang: str, words: int, phrases: pa.Array, times: np.ndarray, buckets: int, done: bool = False) -> pa.RecordBatch:
+    """One row for each bucket of hashes that gets any of the phrases."""
+    bucket = (string_hashes(phrases) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    lists = pa.ListArray.from_arrays(pa.array(np.append(edges, len(order)), pa.int32()), phrases.take(pa.array(order)))
+    sent = np.split(times[order], edges[1:]) if len(edges) else []
+    return pa.RecordBatch.from_arrays([
+        pa.array(bucket[order[edges]]), pa.repeat(pa.scalar(lang, pa.string()), len(edges)), pa.repeat(pa.scalar(words, pa.int32()), len(edges)),
+        pa.repeat(done, len(edges)), pc.binary_join(lists, "\n"), pa.array([t.astype(np.int64).tobytes() for t in sent], pa.binary()),
+    ], ["bucket", "lang", "words", "done", "phrases", "times"])
 
-    A null language is ``und``; a null or empty text has no words.
+
+def unpack(rows: pa.Table) -> pa.Table:
+    """(phrase, a) of all packed rows; a phrase may come more than once."""
+    phrases = pc.split_pattern(rows["phrases"].combine_chunks(), "\n").flatten()
+    return pa.table([phrases, np.frombuffer(b"".join(rows["times"].to_pylist()), np.int64)], ["phrase", "a"])
+
+
+def add_up(counts: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    summed = counts.group_by("phrase").aggregate([("a", "sum")]).combine_chunks()
+    return summed["phrase"].combine_chunks(), summed["a_sum"].to_numpy()
+
+
+def count_phrases(documents: DataFrame, longest: int = 3, least: int = 1) -> DataFrame:
+    """(lang, phrase, words, a): phrases of up to ``longest`` words that a language's texts have ``least`` times.
+
+    Phrases do not reach across pieces. A null language is ``und``; a null or empty text has no
+    words. An empty phrase of 0 words stands for each language, with the number of its words.
+
+    Counts travel packed, by hashes of whole phrases, so that no word or pair of words gathers
+    its phrases in one task. Each length takes one shuffle, in which the next longer phrases have
+    already been added up.
     """
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    buckets = partitions_for(texts, "text", 16 << 20)
+
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", SLICE):
-            for lang in batch.column("lang").unique():
+            for lang in batch.column("lang").unique().to_pylist():
                 texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).to_pylist()
                 for words in spelled(texts):
                     for phrases, size, times in count_edges(words, longest):
-                        same = [pa.repeat(lang, len(times)), phrases.cast(pa.string()), pa.repeat(pa.scalar(size, pa.int32()), len(times))]
-                        yield pa.RecordBatch.from_arrays([*same, pa.array(times)], ["lang", "phrase", "words", "a"])
-
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    keys = ["lang", "phrase", "words"]
-    counted = materialize(texts.mapInArrow(edges, EDGES).groupBy(*keys).agg(F.sum("a").alias("a")), "phrase-edges")
-    level, levels = counted.where(F.col("words") == longest), []
-    for size in range(longest - 1, 0, -1):
-        levels.append(level)
-        flow = level.withColumn("phrase", F.substring_index("phrase", " ", size)).withColumn("words", F.lit(size))
-        ends = counted.where(F.col("words") == size)
-        level = flow.unionByName(ends).groupBy(*keys).agg(F.sum("a").alias("a"))
-        level = materialize(level, f"phrases-of-{size}")
-    for longer in levels:
-        level = level.unionByName(longer)
-    return level
+                        yield pack(lang, size, phrases.cast(pa.string()), times, buckets)
+
+    def settle(size: int):
+        def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in whole_groups(batches, "bucket"):
+                due = pc.equal(table["words"], size)
+                for later in table.filter(pc.invert(due)).to_batches():
+                    yield pa.RecordBatch.from_arrays(later.columns, later.schema.names)
+                table = table.filter(due)
+                for lang in table["lang"].unique().to_pylist():
+                    phrases, times = add_up(unpack(table.filter(pc.equal(table["lang"], lang))))
+                    common = times >= least
+                    yield pack(lang, size, phrases.filter(pa.array(common)), times[common], buckets, True)
+                    if size == 1:
+                        yield pack(lang, 0, pa.array([""]), times.sum(keepdims=True), buckets, True)
+                        continue
+                    # What flows out of each node along its edges.
+                    nodes = pc.replace_substring_regex(phrases, " [^ ]+$", "")
+                    yield pack(lang, size - 1, *add_up(pa.table([nodes, times], ["phrase", "a"])), buckets)
+
+        return settled
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(k, 1)])
+                found = unpack(row)
+                same = [pa.repeat(row[c][0], len(found)) for c in ("lang", "words")]
+                yield pa.RecordBatch.from_arrays(
+                    [same[0], found["phrase"].combine_chunks(), same[1], found["a"].combine_chunks()], ["lang", "phrase", "words", "a"]
+                )
+
+    packed, done = texts.mapInArrow(edges, PACKED), None
+    for size in range(longest, 0, -1):
+        dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        level = materialize(dealt.mapInArrow(settle(size), PACKED), f"phrases-of-{size}")
+        packed, ready = level.where("not done"), level.where("done")
+        done = ready if done is None else done.unionByName(ready)
+    counted = done.mapInArrow(rows, COUNTED)
+    return counted.where("words > 0").unionByName(
+        counted.where("words = 0").groupBy("lang", "phrase", "words").agg(F.sum("a").alias("a"))
+    )
 
 
 def score_phrases(documents: DataFrame, longest: int = 3, least: int = 10, absorbed: int = 50) -> DataFrame:
@@ -106,9 +166,8 @@ def score_phrases(documents: DataFrame, longest: int = 3, least: int = 10, absor
     A word is what stands between blanks and tabs, pieces end at . , ; : ! ? and line ends, and case
     of A to Z is ignored. Every row counts, repeated ones too; an empty table gives no phrases.
     """
-    counts = count_phrases(documents, longest)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("a").alias("n"))
-    frequent = materialize(counts.where(F.col("a") >= least), "frequent-phrases")
+    frequent = materialize(count_phrases(documents, longest, least), "frequent-phrases")
+    totals = frequent.where("words = 0").select("lang", F.col("a").alias("n"))
     found = frequent.where("words > 1")
 
     cuts = F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, LongType
 from aerolith.llm.components import components
 from aerolith.llm.joins import join_spread
 from aerolith.llm.minhash_join import spanning_forest
+from aerolith.llm.words import whole_groups
 from aerolith.session import materialize
 
 LINKED = "node long, other long, links long"
@@ -34,9 +35,9 @@ def plan_tables(cosine: float, recall: float, vectors: int, bucket: int) -> tupl
     return signs, max(int(np.ceil(np.log(1 - recall) / np.log1p(-(alike**signs)))), 1)
 
 
-def rows_of(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one size as a matrix of rows of length one."""
-    rows = embeddings.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(embeddings), -1)
+def unit_rows(numbers: pa.Array, count: int) -> np.ndarray:
+    """``count`` vectors of one size, whose numbers follow each other, scaled to length one."""
+    rows = numbers.to_numpy(zero_copy_only=False).astype(np.float64).reshape(count, -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -48,47 +49,31 @@ def sign_keys(embeddings: pa.Array, signs: int, tables: int) -> np.ndarray:
     for size in np.unique(sizes).tolist():
         chosen = np.flatnonzero(sizes == size)
         directions = np.random.default_rng(size).standard_normal((size, tables * signs))
-        above = rows_of(embeddings.take(pa.array(chosen))) @ directions > 0
+        above = unit_rows(embeddings.take(pa.array(chosen)).flatten(), len(chosen)) @ directions > 0
         out[chosen] = above.reshape(-1, tables, signs) @ (np.int64(1) << np.arange(signs))
     return out
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Rows sorted by ``column`` in tables that never cut a value's rows apart."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        values = batch.column(column).to_numpy()
-        edges = np.flatnonzero(np.diff(values)) + 1
-        if held and len(values) and held[-1].column(column)[-1].as_py() != values[0]:
-            edges = np.append(0, edges)
-        if len(edges):
-            yield pa.Table.from_batches([*held, batch.slice(0, edges[-1])], batch.schema)
-            held = []
-            batch = batch.slice(edges[-1])
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def compare(rows: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
-    """Nodes with links, how many vectors each links to, and a spanning forest, of one key's vectors."""
-    vectors = rows_of(rows["embedding"].combine_chunks())
+def compare(vectors: np.ndarray, cosine: float, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
+    """Which of one key's vectors have links, how many vectors each of those links to, and a spanning forest.
+
+    ``known`` has the node, label, copies, own block and keys of each vector, and their common
+    part and pair of blocks.
+    """
     links = vectors @ vectors.T >= cosine
     np.fill_diagonal(links, False)
     some = np.flatnonzero(links.any(axis=0))
+    if len(some) == 0:
+        return some, some, []
     links = links[np.ix_(some, some)]
-    rows = rows.take(pa.array(some))
-    if len(some):
-        keys = np.stack(rows["keys"].to_pylist())
-        own, label = rows["own"].to_numpy(), rows["label"].to_numpy()
-        links &= label[:, None] == label[None, :]
-        if rows["low"][0] != rows["high"][0]:
-            links &= own[:, None] != own[None, :]
-        # A pair counts in the first table that brings it together.
-        for earlier in keys[:, : rows["part"][0].as_py()].T:
-            links &= earlier[:, None] != earlier[None, :]
-    node = rows["node"].to_numpy()
-    return node, links @ rows["copies"].to_numpy(), [(int(node[a]), int(node[b])) for a, b in spanning_forest(links)]
+    label, own, keys = (known[c][some] for c in ("label", "own", "keys"))
+    links &= label[:, None] == label[None, :]
+    if known["low"][0] != known["high"][0]:
+        links &= own[:, None] != own[None, :]
+    # A pair counts in the first table that brings it together.
+    for earlier in keys[:, : known["part"][0]].T:
+        links &= earlier[:, None] != earlier[None, :]
+    return some, links @ known["copies"][some], spanning_forest(links)
 
 
 def near_vectors(
@@ -144,20 +129,24 @@ def near_vectors(
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
-            group = table["group"].to_numpy()
-            edges = np.append(np.flatnonzero(np.diff(group, prepend=group[0] - 1)), len(group))
+            table = table.combine_chunks()
+            sizes = pc.list_value_length(table["embedding"]).to_numpy()
+            known = {c: table[c].to_numpy() for c in ("group", "part", "low", "high", "own", "node", "copies", "label")}
+            known["keys"] = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(sizes), -1)
+            numbers, first = table["embedding"].combine_chunks().flatten(), np.append(0, np.cumsum(sizes))
+            edges = np.flatnonzero(np.diff(known["group"], prepend=known["group"][0] - 1, append=known["group"][-1] + 1))
             for a, b in zip(edges[:-1], edges[1:]):
                 if b - a < 2:
                     continue
-                node, linked, forest = compare(table.slice(a, b - a), cosine)
-                some = np.flatnonzero(linked)
-                if len(some):
+                vectors = unit_rows(numbers[first[a] : first[b]], b - a)
+                some, linked, forest = compare(vectors, cosine, {c: v[a:b] for c, v in known.items()})
+                if linked.any():
+                    node = known["node"][a:b][some]
                     ends = np.array(forest, np.int64).reshape(-1, 2)
-                    missing = np.append(np.ones(len(some), bool), np.zeros(len(ends), bool))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(np.append(node[some], ends[:, 0])),
-                        pa.array(np.append(node[some], ends[:, 1]), mask=missing),
-                        pa.array(np.append(linked[some], np.zeros(len(ends), np.int64))),
+                        pa.array(np.append(node, node[ends[:, 0]])),
+                        pa.array(np.append(node, node[ends[:, 1]]), mask=np.append(np.ones(len(node), bool), np.zeros(len(ends), bool))),
+                        pa.array(np.append(linked, np.zeros(len(ends), np.int64))),
                     ], ["node", "other", "links"])
 
     found = materialize(pairs.repartition("group").sortWithinPartitions("group").mapInArrow(link, LINKED), "vector-links")

@@ -107,3 +107,20 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BY
         cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
         for a, b in zip(cuts[:-1], cuts[1:]):
             yield batch.slice(a, b - a)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``column`` in tables that never cut a value's rows apart."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        edges = np.flatnonzero(np.diff(values)) + 1
+        if held and len(values) and held[-1].column(column)[-1].as_py() != values[0]:
+            edges = np.append(0, edges)
+        if len(edges):
+            yield pa.Table.from_batches([*held, batch.slice(0, edges[-1])], batch.schema)
+            held = []
+            batch = batch.slice(edges[-1])
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
