@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.samples import held_out, labelled_texts
+from aerolith.llm.samples import fold, held_out, labelled_texts
 from aerolith.llm.words import pieces
 
 FEATURES = 1 << 13
@@ -119,9 +119,13 @@ def train(
 
 
 def fit_language(documents: DataFrame, rows: int = 4000, text_bytes: int = 1 << 16) -> LanguageModel:
-    """A model fitted to ``lang`` on up to ``rows`` texts that are not held out."""
+    """A model fitted to ``lang`` on up to ``rows`` texts that are not held out.
+
+    How rare features are is counted over all texts that have a language and are not held out.
+    """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
-    return train(labelled_texts(documents, labels, rows, text_bytes), document_weights(documents))
+    learned = documents.where(F.col("lang").isNotNull() & (fold(F.col("doc_id"), 5) != 0))
+    return train(labelled_texts(documents, labels, rows, text_bytes), document_weights(learned))
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -354,15 +354,13 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
     share = float(np.log10(tokens + 0.1 * (kinds + 1)))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bodies, shares = {}, {}
-        for batch in batches:
-            for k, piece in enumerate(batch.column("piece").to_pylist()):
-                row = batch.slice(k, 1)
-                if row.column("texts")[0].is_valid:
-                    bodies[piece] = row.column("doc_id")[0].values, row.column("texts")[0].values
-                else:
-                    shares.setdefault(piece, []).append(row.drop_columns(["doc_id", "texts"]).to_pylist()[0])
-        for piece, (ids, texts) in bodies.items():
+        shares = []
+        for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
+            # A piece's answers come just before its texts and go with them.
+            if not row.column("texts")[0].is_valid:
+                shares.append(row.drop_columns(["doc_id", "texts"]).to_pylist()[0])
+                continue
+            ids, texts = row.column("doc_id")[0].values, row.column("texts")[0].values
             kinds = all_contexts(texts)
             chance = np.zeros(len(kinds))
             asked = dict(by_bucket(mix(kinds.astype(np.uint64)), buckets))
@@ -370,7 +368,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
             count = np.diff(np.searchsorted(word_starts(data, bounds)[1], bounds)) + 1
             base = np.log10(ends + 0.1) - count * share
             known = np.full(len(count), int(ends > 0))
-            for part in shares.get(piece, []):
+            for part in shares:
                 if part["chance"] is not None:
                     chance[asked[part["bucket"]]] = from_bytes(part["chance"], np.float32)
                     continue
@@ -378,6 +376,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
                 base[at] += from_bytes(part["sums"], np.float64)
                 known[at] += from_bytes(part["known"], np.int64)
             score = np.concatenate([add_chances(part, kinds, chance) for part in slices(texts)])
+            shares = []
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(count), pa.array(known), pa.array(base), pa.array(score)],
                 ["doc_id", "n_tokens", "n_known", "base_score", "score"],
@@ -385,7 +384,8 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
 
     texts = packed.select("piece", "doc_id", F.col("text").alias("texts"))
     parts = texts.unionByName(settled.drop("words", "kinds"), allowMissingColumns=True).unionByName(chances, allowMissingColumns=True)
-    done = parts.repartition(buckets, "piece").mapInArrow(
+    ordered = parts.repartition(4 * buckets, "piece").sortWithinPartitions("piece", F.col("texts").isNotNull())
+    done = ordered.mapInArrow(
         finish, "doc_id long, n_tokens long, n_known long, base_score double, score double"
     )
     return done.select(

@@ -2,7 +2,8 @@
 
 The tokenizer cuts a text before every single blank that precedes a word, whatever stands
 around it, so ids of a text are the ids of its blank-led words in a row. Texts with a blank
-before other white space or at their end are encoded in one go.
+before other white space or at their end, or with a token that the file adds to its
+vocabulary, are encoded in one go.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 
 from aerolith.llm.words import string_hashes
 
-_WIDE_BLANK = re.compile(r" (?:\s|\Z)")
+_WIDE_BLANK = r" (?:\s|\Z)"
+_AT_ONCE = 4096  # the tokenizer needs some hundred bytes for each word that it has in hand
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -38,7 +40,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = re.compile("|".join([_WIDE_BLANK, *added]))
         self.keep = keep
         self._forget()
 
@@ -51,6 +54,9 @@ class WordEncoder:
 
     def _add(self, texts: list[str]) -> np.ndarray:
         """Stores the ids of each text; returns the entries' numbers."""
+        return np.concatenate([np.empty(0, np.int64), *[self._store(texts[k : k + _AT_ONCE]) for k in range(0, len(texts), _AT_ONCE)]])
+
+    def _store(self, texts: list[str]) -> np.ndarray:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         total = int(lengths.sum())
@@ -84,7 +90,7 @@ class WordEncoder:
             self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = texts.to_pylist()
-        odd = [_WIDE_BLANK.search(t) is not None for t in whole]
+        odd = [self.odd.search(t) is not None for t in whole]
         split = pc.split_pattern(pc.if_else(pa.array(odd, pa.bool_()), "", texts), " ")
         words = split.flatten().dictionary_encode()
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
