@@ -243,7 +243,7 @@ def context_chances(counts: DataFrame, buckets: int) -> DataFrame:
 
     schema = arrow_schema(ASKED)
     nearest = F.shiftright("code", BITS).bitwiseAND((1 << BITS * (NEAR + 1)) - 1)
-    return counts.repartition(buckets, nearest).mapInArrow(work_out, ASKED)
+    return counts.repartition(4 * buckets, nearest).mapInArrow(work_out, ASKED)
 
 
 def ask_chances(packed: DataFrame, buckets: int) -> DataFrame:
@@ -272,7 +272,7 @@ def ask_chances(packed: DataFrame, buckets: int) -> DataFrame:
 
     schema = arrow_schema(ASKED)
     asked = packed.select("piece", "text").mapInArrow(ask, ASKED).union(context_chances(count_contexts(packed), buckets))
-    return asked.repartition(buckets, "bucket").mapInArrow(answer, "piece long, bucket int, chance binary")
+    return asked.repartitionById(buckets, "bucket").mapInArrow(answer, "piece long, bucket int, chance binary")
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
@@ -347,7 +347,7 @@ def score_texts(documents: DataFrame, folds: int = 10) -> DataFrame:
 
     sent_schema, sums_schema = arrow_schema(SENT), arrow_schema(SUMS)
     sent = packed.select("piece", "learned", "text").mapInArrow(send, SENT)
-    settled = materialize(sent.repartition(buckets, "bucket").mapInArrow(settle, SUMS), "word-shares")
+    settled = materialize(sent.repartitionById(buckets, "bucket").mapInArrow(settle, SUMS), "word-shares")
     total = settled.agg(F.sum("words"), F.sum("kinds")).first()
     ends = rows.where("learned").count()
     tokens, kinds = (total[0] or 0) + ends, (total[1] or 0) + (ends > 0)

@@ -146,7 +146,7 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 1) -> Dat
 
     packed, done = texts.mapInArrow(edges, PACKED), None
     for size in range(longest, 0, -1):
-        dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
+        dealt = packed.repartitionById(buckets, "bucket").sortWithinPartitions("bucket")
         level = materialize(dealt.mapInArrow(settle(size), PACKED), f"phrases-of-{size}")
         packed, ready = level.where("not done"), level.where("done")
         done = ready if done is None else done.unionByName(ready)

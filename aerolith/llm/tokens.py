@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 from aerolith.llm.words import string_hashes
 
-_WIDE_BLANK = r" (?:\s|\Z)"
-_AT_ONCE = 4096  # the tokenizer needs some hundred bytes for each word that it has in hand
+_WIDE_BLANK = re.compile(r" (?:\s|\Z)")
+_AT_ONCE = 16384  # the tokenizer needs some hundred bytes for each word that it has in hand
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -40,8 +40,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.odd = re.compile("|".join([_WIDE_BLANK, *added]))
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.keep = keep
         self._forget()
 
@@ -90,7 +89,7 @@ class WordEncoder:
             self._forget()
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         whole = texts.to_pylist()
-        odd = [self.odd.search(t) is not None for t in whole]
+        odd = [_WIDE_BLANK.search(t) is not None or any(a in t for a in self.added) for t in whole]
         split = pc.split_pattern(pc.if_else(pa.array(odd, pa.bool_()), "", texts), " ")
         words = split.flatten().dictionary_encode()
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
