@@ -208,10 +208,12 @@ def _snapshot_runs(snapshots: DataFrame) -> DataFrame:
 
 def _snapshot_results(snapshots: DataFrame) -> DataFrame:
     ok = _snapshot_runs(snapshots).where(F.col("status").isNull())
-    texts = ok.select("run_ts", "location_ids", F.posexplode("results").alias("position", "r"))
+    size = F.size("results").cast("int").alias("results")
+    texts = ok.select("run_ts", "location_ids", size, F.posexplode("results").alias("position", "r"))
     exploded = texts.withColumn("r", F.from_json("r", CURRENT_SCHEMA))
     return exploded.select(
         "run_ts",
+        "results",
         F.col("position").cast("int").alias("position"),
         F.col("location_ids")[F.col("position")].alias("location_id"),
         F.col("r.current").alias("current"),
@@ -248,12 +250,8 @@ def snapshot_rejects(snapshots: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("location_id"),
         F.when(F.col("results").isNotNull(), F.size("results")).cast("int").alias("results"),
     )
-    sized = runs.where(F.col("status").isNull()).select("run_ts", F.size("results").cast("int").alias("results"))
-    skipped = (
-        _snapshot_results(snapshots)
-        .where(F.col("timestamp").isNull())
-        .join(sized.dropDuplicates(["run_ts"]), "run_ts")
-        .select("run_ts", F.lit("no_time").alias("reason"), "position", "location_id", "results")
+    skipped = _snapshot_results(snapshots).where(F.col("timestamp").isNull()).select(
+        "run_ts", F.lit("no_time").alias("reason"), "position", "location_id", "results"
     )
     return whole.unionByName(skipped)
 

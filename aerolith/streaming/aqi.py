@@ -266,7 +266,7 @@ def closed_minute_trend(spark: SparkSession, paths: AqiPaths) -> DataFrame:
 # --- Jobs over a landed topic: drain the layers into new tables and return one -----------
 
 
-def _drained(spark: SparkSession, root: str, *layers: Callable[[SparkSession, AqiPaths], StreamingQuery]) -> AqiPaths:
+def drain_topic(spark: SparkSession, root: str, *layers: Callable[[SparkSession, AqiPaths], StreamingQuery]) -> AqiPaths:
     """Streams ``aqi_messages`` below ``root`` through Bronze and then the given layers."""
     ensure_utc(spark)
     paths = AqiPaths(scratch_path(spark, "aqi-layers"))
@@ -279,19 +279,19 @@ def _drained(spark: SparkSession, root: str, *layers: Callable[[SparkSession, Aq
 
 def bronze_job(spark: SparkSession, root: str) -> DataFrame:
     """The Bronze table after streaming the landed topic into it."""
-    return read_layer(spark, _drained(spark, root), "bronze").select(*BRONZE_COLUMNS)
+    return read_layer(spark, drain_topic(spark, root), "bronze").select(*BRONZE_COLUMNS)
 
 
 def silver_job(spark: SparkSession, root: str) -> DataFrame:
     """The Silver table after streaming the landed topic through Bronze."""
-    return read_layer(spark, _drained(spark, root, start_silver), "silver")
+    return read_layer(spark, drain_topic(spark, root, start_silver), "silver")
 
 
 def gold_job(spark: SparkSession, root: str) -> DataFrame:
     """The fact table after streaming the landed topic through Bronze and Silver."""
-    return read_layer(spark, _drained(spark, root, start_silver, start_gold), "fact_air_quality")
+    return read_layer(spark, drain_topic(spark, root, start_silver, start_gold), "fact_air_quality")
 
 
 def minute_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """All minute windows of the landed topic, streamed from Silver."""
-    return closed_minute_trend(spark, _drained(spark, root, start_silver, start_minute_trend))
+    return closed_minute_trend(spark, drain_topic(spark, root, start_silver, start_minute_trend))

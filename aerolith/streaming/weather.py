@@ -4,9 +4,10 @@ the calendar and is upserted into the weather fact table.
 Snapshot responses land as Parquet rows (run_ts, location_ids, payload). Every micro-batch
 is handled by ``SnapshotBatch``: it stores the raw runs, their Silver rows and rejects by
 run time, adds new dates to the date dimension, and upserts the rows into the fact table,
-rewriting only the month partitions whose content changed. A run that arrives again
-replaces itself, and one that arrives late changes no fact of a newer run. The fact table is created (and an older one migrated) on first use,
-so the job works whether or not the daily job ran before it.
+rewriting only the month partitions whose content changed. A run that arrives again changes
+nothing, different runs of one time are kept side by side, and a run that arrives late changes
+no fact of a newer one. The fact table is created (and an older one migrated) on first use, so
+the job works whether or not the daily job ran before it.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
-RUN_KEY = F.date_format("run_ts", "yyyyMMdd'T'HHmmss")
+RUN_KEY = F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS")
 
 
 @dataclass(frozen=True)
@@ -67,19 +68,27 @@ class SnapshotBatch:
         ensure_utc(spark)
         if batch.isEmpty():
             return
-        runs = batch.dropDuplicates(["run_ts", "location_ids", "payload"]).persist()
+        runs = self._land(batch)
+        silver = weather_star.snapshot_silver(runs, self.sites).persist()
         try:
-            # A run that arrives again replaces what it stored before.
-            overwrite_partitions(runs.withColumn("run", RUN_KEY), self.paths.table("bronze_snapshots"), ["run"])
-            silver = weather_star.snapshot_silver(runs, self.sites).persist()
             overwrite_partitions(silver.withColumn("run", RUN_KEY), self.paths.table("silver_snapshots"), ["run"])
             rejects = weather_star.snapshot_rejects(runs).withColumn("run", RUN_KEY)
             overwrite_partitions(rejects, self.paths.table("snapshot_rejects"), ["run"])
             self._extend_calendar(silver)
             self._upsert(self._newest(silver))
-            silver.unpersist()
         finally:
-            runs.unpersist()
+            silver.unpersist()
+
+    def _land(self, batch: DataFrame) -> DataFrame:
+        """Stores the batch's runs; returns all stored runs of the same times."""
+        path, columns = self.paths.table("bronze_snapshots"), SNAPSHOT_SCHEMA.fieldNames()
+        runs = batch.select(*columns, RUN_KEY.alias("run"))
+        times = runs.select("run").distinct()
+        stored = _read(batch.sparkSession, path)
+        if stored is not None:
+            runs = runs.unionByName(stored.join(times, "run", "left_semi").select(*runs.columns))
+        overwrite_partitions(runs.dropDuplicates(columns), path, ["run"])
+        return batch.sparkSession.read.parquet(path).join(times, "run", "left_semi").select(*columns)
 
     def _newest(self, silver: DataFrame) -> DataFrame:
         """Rows that no newer stored run has replaced; a run may arrive after its successors."""

@@ -155,3 +155,29 @@ def test_late_and_repeated_snapshot_runs(spark, small):
     assert [(r.location_id, r.temperature_2m) for r in facts] == [(7, 22.0)]
     assert spark.read.parquet(paths.table("silver_snapshots")).count() == 2
     assert spark.read.parquet(paths.table("snapshot_rejects")).count() == 2
+
+
+def test_different_snapshot_runs_of_one_time(spark, small):
+    from aerolith.plans import weather_star
+    from aerolith.streaming import weather as weather_streams
+
+    # Made-up runs: two within one second, and two with one time but other sites; some results lack a time.
+    def run(micros, sites, *results):
+        payload = json.dumps([{"current": r} for r in results])
+        return spark.createDataFrame([(datetime(2026, 8, 1, 4, 0, 0, micros), sites, payload)], weather_streams.SNAPSHOT_SCHEMA)
+
+    def at(hour):
+        return {"time": f"2026-08-01T{hour}:00", "temperature_2m": 20.0}
+
+    runs = [run(0, [1], at(10)), run(5, [2], at(10)), run(5, [3, 4, 5], at(10), {}, at(11)), run(5, [6, 7], {}, at(11))]
+    paths = weather_streams.WeatherPaths(scratch_path(spark, "equal-times"))
+    handle = weather_streams.SnapshotBatch(paths, read_table(spark, small, "weather_sites"))
+    for batch_id, batch in enumerate([*runs, runs[2]]):
+        handle(batch, batch_id)
+    silver = spark.read.parquet(paths.table("silver_snapshots"))
+    assert sorted(r.location_id for r in silver.collect()) == [1, 2, 3, 5, 7]
+    assert spark.read.parquet(paths.table("fact_weather_hourly")).count() == 5
+    rejects = spark.read.parquet(paths.table("snapshot_rejects")).collect()
+    assert sorted((r.location_id, r.results) for r in rejects) == [(4, 3), (6, 2)]
+    together = runs[2].unionByName(runs[3])
+    assert sorted((r.location_id, r.results) for r in weather_star.snapshot_rejects(together).collect()) == [(4, 3), (6, 2)]
