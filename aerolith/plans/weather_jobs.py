@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from aerolith.plans import weather, weather_reports, weather_star
 from aerolith.schemas import FACT_COLUMNS
 from aerolith.session import materialize, scratch_path
+from aerolith.sources import lake
 from aerolith.sources.tables import read_table, upsert_table, write_changed_partitions
 
 
@@ -320,3 +321,36 @@ def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, p
 
 def snapshot_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return weather_reports.snapshot_daily_rollup(snapshot_silver(spark, root))
+
+
+def import_lake(spark: SparkSession, registry: str, documents: str, warehouse: str) -> DataFrame:
+    """Loads a lake of files into a new star below ``warehouse``; returns its facts with their sites.
+
+    ``registry`` is the site registry's CSV file; below ``documents`` lie a ``weather_raw.json`` and
+    a ``metadata.json`` for each site and year. An invalid registry fails the job before any write.
+    Only registered sites are loaded. Files and documents that are refused are stored with their
+    reason in ``import_rejects``. The dimensions are written before the facts.
+    """
+    sites = lake.read_registry(spark, registry)
+    locations = weather_star.dim_location(sites)
+    raw = materialize(lake.read_documents(spark, documents, "weather_raw.json", lake.DOCUMENT), "lake-documents")
+    described = lake.read_documents(spark, documents, "metadata.json", lake.MANIFEST)
+    # Files do not say when they were fetched: of two years with the same hour the earlier one counts.
+    series = raw.where("reason is null").select(
+        "location_id", "year", F.lit("backfill").alias("fetch_kind"), F.make_date("year", F.lit(1), F.lit(1)).cast("timestamp").alias("fetched_at"), "hourly"
+    )
+    manifests = described.where("reason is null").drop("file", "reason")
+    refused = weather.silver_rejects(series, manifests).select("location_id", "year", "reason")
+    unread = raw.unionByName(described, allowMissingColumns=True).where("reason is not null").select("file", "location_id", "year", "reason")
+    unread.unionByName(refused, allowMissingColumns=True).write.parquet(f"{warehouse}/import_rejects")
+
+    registered = series.join(locations.select("location_id"), "location_id", "left_semi")
+    silver = weather.require_rows(materialize(weather.silver_rows(registered, manifests), "weather-silver"), "Silver rows")
+    empty = spark.createDataFrame([], weather_star.FACT_SCHEMA)
+    for name, dim in (("dim_location", locations), ("dim_date", weather_star.dim_date(silver)), ("dim_time", weather_star.dim_time(empty))):
+        dim.write.parquet(f"{warehouse}/{name}")
+    merge_fact_months(spark, silver, empty, f"{warehouse}/fact_weather_hourly")
+    star = [spark.read.parquet(f"{warehouse}/{t}") for t in ("dim_location", "dim_time", "dim_date", "fact_weather_hourly")]
+    weather_star.enforce_gate(weather_star.gold_gate(*star))
+    facts = star[3].drop("month_key", "weather_id", "data_granularity")
+    return facts.join(star[0], "location_id").select(*locations.columns, *[c for c in facts.columns if c != "location_id"])
