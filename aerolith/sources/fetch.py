@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.schemas import MEASURES
@@ -41,23 +41,26 @@ def fetch(
     sleep: Callable[[float], None] = time.sleep,
     concurrency: int = 2,
     store: bool = True,
+    pause: float = 0.0,
 ) -> DataFrame:
     """Send every request (``request_id``, ``url``, ``params`` as JSON text).
 
     ``outcome`` is 'ok', 'failed' (attempts exhausted) or 'aborted' (daily limit reached;
     later requests of the task are not sent). With ``store`` (the default) the responses
     are written under the checkpoint folder and read back, so later use of the result
-    never sends a request again.
+    never sends a request again. Each task waits ``pause`` seconds between its requests.
     """
 
     def run(batches):
-        aborted = False
+        aborted, first = False, True
         for pdf in batches:
             out = []
             for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
                 status, body, outcome, tries = None, None, "aborted", 0
                 if not aborted:
-                    outcome = "failed"
+                    if pause and not first:
+                        sleep(pause)
+                    outcome, first = "failed", False
                     for tries in range(1, attempts + 1):
                         try:
                             status, body = transport(url, json.loads(params))
@@ -78,6 +81,27 @@ def fetch(
     return materialize(responses, "fetch-responses") if store else responses
 
 
+def fetch_until_limit(requests: DataFrame, transport: Transport, wave: int = 50, **options) -> DataFrame:
+    """Like ``fetch``, but a daily limit stops the whole job: requests go out in waves of ``wave``,
+    and none follows a wave that met the limit. Requests never sent are 'aborted' after 0 attempts.
+    """
+    numbered = materialize(requests.select("request_id", "url", "params").withColumn(
+        "wave", F.floor((F.row_number().over(Window.orderBy("request_id")) - 1) / wave)
+    ), "fetch-requests")
+    answers, last = [], numbered.agg(F.max("wave")).first()[0]
+    for number in range(0 if last is None else last + 1):
+        answers.append(fetch(numbered.where(F.col("wave") == number), transport, **options))
+        if not answers[-1].where("outcome = 'aborted'").isEmpty():
+            break
+    unsent = numbered.where(F.col("wave") >= len(answers)).select(
+        "request_id", "url", "params", F.lit(None).cast("int").alias("status"), F.lit(0).alias("attempts"),
+        F.lit("aborted").alias("outcome"), F.lit(None).cast("string").alias("body"),
+    )
+    for answer in answers:
+        unsent = unsent.unionByName(answer)
+    return unsent
+
+
 def archive_requests(plan: DataFrame, sites: DataFrame, url: str) -> DataFrame:
     """One archive request per planned (site, year) range, for the 13 hourly measures."""
     site = sites.select("location_id", "latitude", "longitude", "timezone").dropDuplicates(["location_id"])
