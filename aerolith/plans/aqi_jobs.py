@@ -22,7 +22,7 @@ def _messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "aqi_messages")
 
 
-def _star(spark: SparkSession, root: str) -> aqi.AqiStar:
+def air_star(spark: SparkSession, root: str) -> aqi.AqiStar:
     """Facts and dimensions over one stored copy of Silver, which all four are derived from."""
     return aqi.build_star(materialize(aqi.silver_table(_messages(spark, root)), "aqi-silver"))
 
@@ -48,67 +48,67 @@ def late_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_location
+    return air_star(spark, root).dim_location
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_date
+    return air_star(spark, root).dim_date
 
 
 def dim_source(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).dim_source
+    return air_star(spark, root).dim_source
 
 
 def fact(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root).fact
+    return air_star(spark, root).fact
 
 
 def city_summary(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.city_summary(_star(spark, root))
+    return aqi_reports.city_summary(air_star(spark, root))
 
 
 def most_polluted(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return aqi_reports.most_polluted(_star(spark, root), k)
+    return aqi_reports.most_polluted(air_star(spark, root), k)
 
 
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.category_distribution(_star(spark, root))
+    return aqi_reports.category_distribution(air_star(spark, root))
 
 
 def kpis(spark: SparkSession, root: str, cities: Sequence[str] = ()) -> DataFrame:
-    return aqi_reports.kpis(_star(spark, root), cities)
+    return aqi_reports.kpis(air_star(spark, root), cities)
 
 
 def current_by_city(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.current_by_city(_star(spark, root))
+    return aqi_reports.current_by_city(air_star(spark, root))
 
 
 def trend_last_hour(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
-    return aqi_reports.trend_last_hour(_star(spark, root), as_of)
+    return aqi_reports.trend_last_hour(air_star(spark, root), as_of)
 
 
 def category_mix_by_city(spark: SparkSession, root: str, cities: Sequence[str] = ()) -> DataFrame:
-    return aqi_reports.category_mix_by_city(_star(spark, root), cities)
+    return aqi_reports.category_mix_by_city(air_star(spark, root), cities)
 
 
 def daily_city_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.daily_city_rollup(_star(spark, root))
+    return aqi_reports.daily_city_rollup(air_star(spark, root))
 
 
 def latest_readings(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.latest_readings(_star(spark, root))
+    return aqi_reports.latest_readings(air_star(spark, root))
 
 
 def fact_null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.fact_null_profile(_star(spark, root))
+    return aqi_reports.fact_null_profile(air_star(spark, root))
 
 
 def duplicate_events(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.duplicate_events(_star(spark, root))
+    return aqi_reports.duplicate_events(air_star(spark, root))
 
 
 def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.orphan_counts(_star(spark, root))
+    return aqi_reports.orphan_counts(air_star(spark, root))
 
 
 def layer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +119,7 @@ def layer_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_counts(spark: SparkSession, root: str) -> DataFrame:
-    return aqi_reports.dim_counts(_star(spark, root))
+    return aqi_reports.dim_counts(air_star(spark, root))
 
 
 def city_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
