@@ -104,7 +104,8 @@ def count_phrases(documents: DataFrame, longest: int = 3, least: int = 1) -> Dat
     already been added up.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    buckets = partitions_for(texts, "text", 16 << 20)
+    # By the texts' size alone: every task sends a row to every bucket.
+    buckets = partitions_for(texts, "text", 16 << 20, texts.sparkSession.sparkContext.defaultParallelism)
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", SLICE):
