@@ -33,6 +33,7 @@ from aerolith.schemas import (
 
 ALLOWED_LATENESS = "24 hours"
 ARRIVAL_ORDER = ["broker_ts", "partition", "offset"]
+POSITION = ["topic", "partition", "offset"]
 REQUIRED_FIELDS = ["event_id", "city", "timestamp_utc"]
 NON_NEGATIVE_MEASURES = ["us_aqi", "pm2_5", "pm10"]
 # Text fields are first read as they are: the parser would turn a number or an object into text.
@@ -144,11 +145,15 @@ def flag_lateness(
     )
 
 
+def first_arrivals(valid: DataFrame) -> DataFrame:
+    """First arrival per event id, classified, envelope kept."""
+    first = keep_first(valid, ["event_id"], [F.col(c) for c in ARRIVAL_ORDER])
+    return first.withColumn("aqi_category", aqi_category(F.col("us_aqi")))
+
+
 def silver_candidates(flagged: DataFrame) -> DataFrame:
     """First arrival per event id among on-time valid rows, classified, envelope kept."""
-    on_time = flagged.where(~F.col("late"))
-    first = keep_first(on_time, ["event_id"], [F.col(c) for c in ARRIVAL_ORDER])
-    return first.withColumn("aqi_category", aqi_category(F.col("us_aqi")))
+    return first_arrivals(flagged.where(~F.col("late")))
 
 
 def silver_from_bronze(bronze: DataFrame) -> DataFrame:
@@ -173,20 +178,13 @@ def late_events(messages: DataFrame) -> DataFrame:
 
 def silver_rejects(messages: DataFrame) -> DataFrame:
     """Distinct message positions whose Bronze row is refused, with reason and raw text."""
-    bronze = parse_messages(messages)
-    return (
-        bronze.withColumn("reason", reject_reason())
-        .where(F.col("reason").isNotNull())
-        .select(
-            "topic",
-            "partition",
-            "offset",
-            "broker_ts",
-            "reason",
-            F.col("value").cast("string").alias("raw"),
-        )
-        .dropDuplicates(["topic", "partition", "offset"])
-    )
+    return refused(parse_messages(messages)).dropDuplicates(POSITION)
+
+
+def refused(bronze: DataFrame) -> DataFrame:
+    """Refused Bronze rows with reason and raw text, repeats included."""
+    rows = bronze.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
+    return rows.select(*POSITION, "broker_ts", "reason", F.col("value").cast("string").alias("raw"))
 
 
 # --- Gold: dimensions and facts -------------------------------------------------------

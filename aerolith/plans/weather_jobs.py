@@ -294,6 +294,44 @@ def write_daily_run(spark: SparkSession, root: str, warehouse: str, as_of: date
     return metrics
 
 
+def rebuild_star(spark: SparkSession, root: str, warehouse: str) -> DataFrame:
+    """Builds the star again from landed documents and snapshots alone; returns its facts.
+
+    For use after a loss, or when a cleaning rule has changed. An invalid registry fails the job.
+    Snapshots are applied first, then the archive, whose measures count where both have an hour.
+    The new star is complete and has passed the gate before it replaces the stored one, so a
+    rebuild that fails leaves the old tables as they are.
+    """
+    w = inputs(spark, root, snapshots=True)
+    locations = weather_star.dim_location(w.sites)
+    readings = materialize(weather_star.snapshot_silver(w.snapshots, w.sites), "rebuild-snapshots")
+    silver = materialize(weather.silver_rows(w.series, w.manifests), "rebuild-silver")
+    nothing = spark.createDataFrame([], weather_star.FACT_SCHEMA)
+    realtime = materialize(weather_star.apply_snapshots(nothing, readings), "rebuild-realtime")
+    star = {
+        "dim_location": locations,
+        "dim_date": weather_star.dim_date(silver, readings),
+        "dim_time": weather_star.dim_time(nothing),
+        "fact_weather_hourly": weather_star.load_facts(realtime, silver),
+    }
+    star = {name: materialize(table, f"rebuild-{name}") for name, table in star.items()}
+    weather_star.enforce_gate(
+        weather_star.gold_gate(star["dim_location"], star["dim_time"], star["dim_date"], star["fact_weather_hourly"])
+    )
+    facts = star.pop("fact_weather_hourly")
+    for name, dim in star.items():
+        dim.write.mode("overwrite").parquet(f"{warehouse}/{name}")
+    by_month = facts.withColumn("month_key", month_key("date_key")).repartition("month_key")
+    writer = by_month.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month_key")
+    writer.parquet(f"{warehouse}/fact_weather_hourly")
+    return spark.read.parquet(f"{warehouse}/fact_weather_hourly").select(*FACT_COLUMNS)
+
+
+def rebuilt_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table of a star rebuilt into a new warehouse."""
+    return rebuild_star(spark, root, scratch_path(spark, "weather-rebuilt"))
+
+
 def month_key(ts_or_date_key):
     return (F.col(ts_or_date_key) / 100).cast("int")
 
@@ -306,9 +344,9 @@ def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, p
     continue after the largest stored id. When no table is stored yet, ``seed`` (the fact
     table as it stood before this job) is merged whole.
     """
-    from aerolith.sources.tables import _read_or_none
+    from aerolith.sources.tables import read_or_none
 
-    stored = _read_or_none(spark, path)
+    stored = read_or_none(spark, path)
     if stored is None:
         merged = weather_star.load_facts(seed, silver)
         return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])

@@ -30,7 +30,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     )
 
 
-def _read_or_none(spark, path: str) -> DataFrame | None:
+def read_or_none(spark, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as err:
@@ -63,10 +63,10 @@ def write_changed_partitions(
     """
     from pyspark.sql import functions as F
 
-    stored = _read_or_none(df.sparkSession, path)
+    stored = read_or_none(df.sparkSession, path)
     if stored is None:
         overwrite_partitions(df, path, partition_by, order)
-        written = _read_or_none(df.sparkSession, path)
+        written = read_or_none(df.sparkSession, path)
         return written.select(*partition_by).distinct().count() if written is not None else 0
     mine = _fingerprints(df, partition_by, ignoring)
     theirs = _fingerprints(stored.select(*df.columns), partition_by, ignoring)
@@ -94,7 +94,7 @@ def upsert_table(rows: DataFrame, path: str, keys: Sequence[str]) -> int:
     from aerolith.operators.merge import type1_upsert
     from aerolith.session import materialize
 
-    stored = _read_or_none(rows.sparkSession, path)
+    stored = read_or_none(rows.sparkSession, path)
     if stored is not None:
         if rows.exceptAll(stored.select(*rows.columns)).isEmpty():
             return 0

@@ -4,12 +4,16 @@ Bronze is a plain append stream. Silver and Gold run ``foreachBatch`` handlers t
 reuse the batch operators of ``aerolith.plans.aqi``:
 
 * Lateness is judged per row in arrival order against the running maximum event time,
-  which is carried from batch to batch in a one-row-per-batch state folder. A re-run of a
+  which is carried from batch to batch in a state table of two rows. A re-run of a
   batch after a failure reads the state of the batch before it, so the result does not
   depend on where the input was cut into batches, and a restart loses nothing.
 * Deduplication keeps no unbounded in-memory state: each batch keeps its first arrival
-  per event id and an insert-only merge against the Silver table drops ids already
-  stored, so a replayed batch or a replay of old messages changes nothing.
+  per event id, and those whose id is stored are dropped. Stored ids lie in a table of
+  hash buckets (``aerolith.streaming.inserts``), of which a batch reads only its own. So a
+  replayed batch or a replay of old messages changes nothing.
+* The same batch puts refused messages and late events into tables of their own, one row
+  for each position of the topic. ``backfill_late`` later adds those events to Silver that
+  only ever came late.
 * Gold merges the three dimensions before the facts, so a batch that fails half-way is
   repaired by its re-run; facts are merged insert-only on event id.
 
@@ -30,6 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aerolith.plans import aqi, aqi_reports
 from aerolith.schemas import BRONZE_COLUMNS, MESSAGE_SCHEMA, SILVER_AQI_COLUMNS
 from aerolith.session import ensure_utc, scratch_path
+from aerolith.sources.tables import read_or_none
+from aerolith.streaming.inserts import add_events, add_messages, table_or_empty
 
 STATE_SCHEMA = "batch_id bigint, max_event_time timestamp"
 
@@ -54,10 +60,18 @@ class AqiPaths:
     def silver(self) -> str:
         return self.table("silver")
 
+    @property
+    def silver_ids(self) -> str:
+        return self.table("silver_ids")
+
     @property
     def silver_state(self) -> str:
         return self.table("silver_state")
 
+    @property
+    def rejects(self) -> str:
+        return self.table("silver_rejects")
+
     @property
     def late(self) -> str:
         return self.table("late_events")
@@ -103,15 +117,6 @@ def _bronze_schema(spark: SparkSession) -> T.StructType:
     return aqi.parse_messages(empty).schema
 
 
-def _table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as err:  # a table that has not been written yet reads as empty
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
 class SilverBatch:
     """``foreachBatch`` handler of the Silver layer (see the module docstring).
 
@@ -122,32 +127,36 @@ class SilverBatch:
         self.paths = paths
 
     def carried_max(self, spark: SparkSession, batch_id: int):
-        state = _table_or_empty(spark, self.paths.silver_state, STATE_SCHEMA)
-        row = state.where(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
-        return row[0] if row else None
+        """The largest event time before this batch, and the slot for the state after it.
+
+        States take turns in two slots, so writing one never touches the one it follows.
+        """
+        states = table_or_empty(spark, self.paths.silver_state, f"{STATE_SCHEMA}, slot int")
+        last = states.where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id")).first()
+        return (last["max_event_time"], 1 - last["slot"]) if last else (None, 0)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ensure_utc(spark)
         if batch.isEmpty():
             return
-        carried = self.carried_max(spark, batch_id)
+        add_messages(aqi.refused(batch), self.paths.rejects)
+        carried, slot = self.carried_max(spark, batch_id)
         carried_col = F.lit(carried).cast("timestamp") if carried is not None else None
-        valid = batch.where(aqi.is_valid_event()).persist()
+        valid = batch.where(aqi.is_valid_event()).drop("value").persist()
+        flagged = aqi.flag_lateness(valid, carried_max=carried_col).persist()
         try:
-            flagged = aqi.flag_lateness(valid, carried_max=carried_col)
-            first = aqi.silver_candidates(flagged).select(*SILVER_AQI_COLUMNS)
-            stored = _table_or_empty(spark, self.paths.silver, first.schema)
-            new = first.join(stored.select("event_id"), "event_id", "left_anti")
-            new.write.mode("append").parquet(self.paths.silver)
+            add_messages(flagged.where("late").drop("late"), self.paths.late)
+            add_events(aqi.silver_candidates(flagged).select(*SILVER_AQI_COLUMNS), self.paths.silver, self.paths.silver_ids)
             batch_max = valid.agg(F.max("timestamp_utc")).first()[0]
         finally:
+            flagged.unpersist()
             valid.unpersist()
         best = max([t for t in (carried, batch_max) if t is not None], default=None)
         (
             spark.createDataFrame([(batch_id, best)], STATE_SCHEMA)
             .write.mode("overwrite")
-            .parquet(f"{self.paths.silver_state}/batch={batch_id}")
+            .parquet(f"{self.paths.silver_state}/slot={slot}")
         )
 
 
@@ -175,6 +184,26 @@ def silver_schema(spark: SparkSession) -> T.StructType:
     return aqi.silver_from_bronze(empty).schema
 
 
+def backfill_late(spark: SparkSession, paths: AqiPaths) -> None:
+    """Adds to Silver the events that only ever came late, each with its first arrival's values.
+
+    Stored events stay as they are, and a second backfill or a replay of the topic adds none
+    again. Gold takes the added rows like any others, dimensions first. Minute windows that
+    are already closed do not change. Run it while the Silver stream is stopped: two writers
+    at once could both take an id for new.
+    """
+    ensure_utc(spark)
+    late = read_or_none(spark, paths.late)
+    if late is not None:
+        add_events(aqi.first_arrivals(late).select(*SILVER_AQI_COLUMNS), paths.silver, paths.silver_ids)
+
+
+def read_rejects(spark: SparkSession, paths: AqiPaths) -> DataFrame:
+    """The messages that Silver refused, empty if there were none."""
+    empty = spark.createDataFrame([], _bronze_schema(spark))
+    return table_or_empty(spark, paths.rejects, aqi.refused(empty).schema)
+
+
 class GoldBatch:
     """``foreachBatch`` handler of the Gold layer: dimensions first, then facts."""
 
@@ -183,7 +212,7 @@ class GoldBatch:
 
     def _merge(self, rows: DataFrame, name: str, keys: list[str], since=None) -> None:
         spark = rows.sparkSession
-        stored = _table_or_empty(spark, self.paths.table(name), rows.schema)
+        stored = table_or_empty(spark, self.paths.table(name), rows.schema)
         if since is not None:
             stored = stored.where(F.col("timestamp_utc") >= F.lit(since).cast("timestamp"))
         rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(self.paths.table(name))
@@ -292,6 +321,14 @@ def gold_job(spark: SparkSession, root: str) -> DataFrame:
     return read_layer(spark, drain_topic(spark, root, start_silver, start_gold), "fact_air_quality")
 
 
+def late_backfill_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after streaming the landed topic and then adding what came only late."""
+    paths = drain_topic(spark, root, start_silver, start_gold)
+    backfill_late(spark, paths)
+    start_gold(spark, paths).awaitTermination()
+    return read_layer(spark, paths, "fact_air_quality")
+
+
 def minute_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """All minute windows of the landed topic, streamed from Silver."""
     return closed_minute_trend(spark, drain_topic(spark, root, start_silver, start_minute_trend))
