@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from aerolith.llm.words import string_hashes
 
 _WIDE_BLANK = re.compile(r" (?:\s|\Z)")
-_AT_ONCE = 16384  # the tokenizer needs some hundred bytes for each word that it has in hand
+_AT_ONCE = 1 << 17  # characters; the tokenizer needs some hundred bytes for each token that it has in hand
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -52,8 +52,10 @@ class WordEncoder:
         self.entries = 0
 
     def _add(self, texts: list[str]) -> np.ndarray:
-        """Stores the ids of each text; returns the entries' numbers."""
-        return np.concatenate([np.empty(0, np.int64), *[self._store(texts[k : k + _AT_ONCE]) for k in range(0, len(texts), _AT_ONCE)]])
+        """Stores the ids of each text, a few at a time; returns the entries' numbers."""
+        share = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))) // _AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]
+        return np.concatenate([np.empty(0, np.int64), *[self._store(texts[a:b]) for a, b in zip(cuts, cuts[1:])]])
 
     def _store(self, texts: list[str]) -> np.ndarray:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
