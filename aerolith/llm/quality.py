@@ -21,8 +21,8 @@ from aerolith.llm.words import pieces, text_bytes, word_hashes, word_starts
 
 WIDTH, STRIDE, HALF = 8, 4, 256
 _PAD = 0
-#: ASCII as it is, other bytes by their upper bits; the top bit marks repeated words.
-_SYMBOLS = np.where(np.arange(256) < 128, np.arange(256), 1 + np.arange(256) % 128 // 16).astype(np.uint8)
+#: Padding, every byte value, and every byte value within a repeated word.
+SYMBOLS = 1 + 2 * 256
 
 
 @dataclass
@@ -44,13 +44,15 @@ def symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     again = np.zeros(len(hashes), bool)
     again[1:] = hashes[1:] == hashes[:-1]
     again[firsts[firsts < len(hashes)]] = False
-    own = _SYMBOLS[data]
-    lead = int(starts[0]) if len(starts) else len(data)
-    own[lead:] |= np.repeat(again, np.diff(np.append(starts, len(data)))).astype(np.uint8) << 7
+    # Marks change where words begin, and end with each text.
+    edges = np.append(bounds[:-1], starts)
+    order = np.argsort(edges, kind="stable")
+    marks = np.append(np.zeros(len(bounds) - 1, np.uint16), again.astype(np.uint16))[order]
+    own = np.uint16(1) + data + np.uint16(256) * np.repeat(marks, np.diff(np.append(edges[order], len(data))))
     size = np.diff(bounds)
     halves = np.maximum(-(-size // HALF), 1)
     first = np.append(0, np.cumsum(halves))
-    out = np.zeros(int(first[-1]) * HALF + WIDTH, np.uint8)
+    out = np.zeros(int(first[-1]) * HALF + WIDTH, np.uint16)
     out[np.arange(len(data)) + np.repeat(first[:-1] * HALF - bounds[:-1], size)] = own
     return out, first
 
@@ -85,11 +87,36 @@ def score(net: Network, texts: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(strongest @ net.weights + net.offset, -30, 30)))
 
 
+def gradients(net: Network, rows: list[tuple[str, int]]) -> list[np.ndarray]:
+    """Slopes of the mean log loss over ``rows`` of text and label, for each of the network's parts."""
+    truth = np.array([label for _, label in rows], float)
+    text, first = symbols(pa.array([t for t, _ in rows], pa.string()))
+    means, size, heard = chunk_means(net, text, first)
+    best = np.stack([a + means[a:b].argmax(axis=0) for a, b in zip(first[:-1], first[1:])])
+    strongest = np.take_along_axis(means, best, axis=0)
+    guess = 1 / (1 + np.exp(-np.clip(strongest @ net.weights + net.offset, -30, 30)))
+    slope = (guess - truth) / len(rows)
+    filters = len(net.bias)
+    grads = [np.zeros_like(net.filters, np.float64), np.zeros(filters), strongest.T @ slope, np.array([slope.sum()])]
+    places = np.arange(2 * HALF // STRIDE)
+    last = first[1:][:, None] * (HALF // STRIDE)
+    for f in range(filters):
+        at = best[:, f : f + 1] * (HALF // STRIDE) + places
+        inside = at < last
+        pull = np.broadcast_to((slope * net.weights[f] / np.maximum(size[best[:, f]], 1))[:, None], at.shape)[inside]
+        at = at[inside]
+        pull = pull * (heard[at, f] > 0)
+        grads[1][f] = pull.sum()
+        for k in range(WIDTH):
+            grads[0][k, :, f] = np.bincount(text[at * STRIDE + k], pull, SYMBOLS)
+    return grads
+
+
 def train(rows: list[tuple[str, int]], filters: int = 12, steps: int = 1000, batch: int = 48, rate: float = 0.01) -> Network:
     """Adam on the log loss; a text's gradient reaches each filter through its strongest chunk."""
     rng = np.random.default_rng(5)
     net = Network(
-        rng.normal(0, 0.3, (WIDTH, 256, filters)).astype(np.float32), np.zeros(filters, np.float32),
+        rng.normal(0, 0.3, (WIDTH, SYMBOLS, filters)).astype(np.float32), np.zeros(filters, np.float32),
         rng.normal(0, 0.5, filters).astype(np.float32), 0.0,
     )
     state = [(np.zeros_like(p, np.float64), np.zeros_like(p, np.float64)) for p in net.parts()]
@@ -99,25 +126,7 @@ def train(rows: list[tuple[str, int]], filters: int = 12, steps: int = 1000, bat
     order = np.concatenate([rng.permutation(len(rows)) for _ in range(turns)])
     for step in range(1, steps + 1):
         part = [rows[k] for k in order[(step - 1) * batch : step * batch]]
-        truth = np.array([label for _, label in part], float)
-        text, first = symbols(pa.array([t for t, _ in part], pa.string()))
-        means, size, heard = chunk_means(net, text, first)
-        best = np.stack([a + means[a:b].argmax(axis=0) for a, b in zip(first[:-1], first[1:])])
-        strongest = np.take_along_axis(means, best, axis=0)
-        guess = 1 / (1 + np.exp(-np.clip(strongest @ net.weights + net.offset, -30, 30)))
-        slope = (guess - truth) / len(part)
-        grads = [np.zeros_like(net.filters, np.float64), np.zeros(filters), strongest.T @ slope, np.array([slope.sum()])]
-        places = np.arange(2 * HALF // STRIDE)
-        last = first[1:][:, None] * (HALF // STRIDE)
-        for f in range(filters):
-            at = best[:, f : f + 1] * (HALF // STRIDE) + places
-            inside = at < last
-            pull = np.broadcast_to((slope * net.weights[f] / np.maximum(size[best[:, f]], 1))[:, None], at.shape)[inside]
-            at = at[inside]
-            pull = pull * (heard[at, f] > 0)
-            grads[1][f] = pull.sum()
-            for k in range(WIDTH):
-                grads[0][k, :, f] = np.bincount(text[at * STRIDE + k], pull, 256)
+        grads = gradients(net, part)
         moved = []
         for value, grad, (mean, square) in zip(net.parts(), grads, state):
             mean += 0.1 * (grad - mean)
