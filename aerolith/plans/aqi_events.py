@@ -1,4 +1,4 @@
-"""Event building from raw poll responses, and publishing events as topic messages.
+"""Event building from raw poll responses, and the message that each event becomes.
 
 A poll response is a JSON array whose i-th result belongs to station i of the fixed
 station list. Each complete result (AQI and all six pollutants present) becomes one event
@@ -101,17 +101,6 @@ def poll_rejects(polls: DataFrame, stations: DataFrame) -> DataFrame:
     return whole.unionByName(partial)
 
 
-def to_messages(events: DataFrame) -> DataFrame:
-    """Each event as one JSON message value, with no key."""
-    return events.select(F.to_json(F.struct(*EVENT_COLUMNS)).alias("value"))
-
-
-def publish(events: DataFrame, path: str) -> int:
-    """Append the events as JSON lines to a topic folder; a cycle with no events is skipped."""
-    if events.isEmpty():
-        return 0
-    msgs = to_messages(events).persist()
-    n = msgs.count()
-    msgs.write.mode("append").text(path)
-    msgs.unpersist()
-    return n
+def to_message() -> Column:
+    """An event's columns as the JSON text of one message."""
+    return F.to_json(F.struct(*EVENT_COLUMNS))
