@@ -224,10 +224,10 @@ def high_water_marks(series: DataFrame) -> DataFrame:
 # --- Entries: positions of accepted documents -----------------------------------------
 
 
-def entries(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def entries(docs: DataFrame) -> DataFrame:
     """One row per array position: ``pos``, ``time_text`` and the 13 measure texts."""
     zipped = F.arrays_zip(F.col("hourly.time").alias("time"), *[F.col(f"hourly.{m}").alias(m) for m in MEASURES])
-    base = ["location_id", "year", "fetched_at", *keep]
+    base = ["location_id", "year", "fetched_at"]
     exploded = docs.select(*base, F.posexplode(zipped).alias("pos", "_e"))
     return exploded.select(
         *base, "pos", F.col("_e.time").alias("time_text"), *[F.col(f"_e.{m}").alias(m) for m in MEASURES]
@@ -322,19 +322,21 @@ def parse_measures(rows: DataFrame) -> DataFrame:
 class SilverParts:
     """Intermediate frames of one Silver build, for metrics and quarantine."""
 
-    used: DataFrame  # accepted documents with a manifest, manifest columns attached
+    used: DataFrame  # accepted documents with a manifest
     timed: DataFrame  # entries with a parsed timestamp, before deduplication
     silver: DataFrame
 
 
 def build_silver_parts(series: DataFrame, manifests: DataFrame) -> SilverParts:
     sites = clean_sites(distinct_manifests(manifests).select(*REGISTRY_COLUMNS, "year"))
-    used = accepted_documents(series).join(sites, ["location_id", "year"], "inner")
-    e = entries(used, keep=[c for c in REGISTRY_COLUMNS if c != "location_id"])
+    used = accepted_documents(series).join(sites.select("location_id", "year"), ["location_id", "year"], "left_semi")
+    e = entries(used)
     timed = e.withColumn("timestamp", local_minute(F.col("time_text"))).where(F.col("timestamp").isNotNull())
     cleaned = parse_measures(timed)
     first = keep_first(cleaned, ["location_id", "timestamp"], [F.col("fetched_at"), F.col("pos")])
-    silver = first.withColumn("year", F.year("timestamp")).select(*SILVER_COLUMNS)
+    # Site columns come last, so that deduplication does not shuffle them with every hour.
+    placed = first.join(sites, ["location_id", "year"])
+    silver = placed.withColumn("year", F.year("timestamp")).select(*SILVER_COLUMNS)
     return SilverParts(used, timed, silver)
 
 

@@ -13,11 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.operators.ids import assign_ids
 from aerolith.plans import weather, weather_reports, weather_star
 from aerolith.schemas import FACT_COLUMNS
 from aerolith.session import materialize, scratch_path
 from aerolith.sources import lake
-from aerolith.sources.tables import read_table, upsert_table, write_changed_partitions
+from aerolith.sources.tables import read_or_none, read_table, upsert_table, write_changed_partitions
 
 
 @dataclass
@@ -336,20 +337,41 @@ def month_key(ts_or_date_key):
     return (F.col(ts_or_date_key) / 100).cast("int")
 
 
+def _mark_seeded(spark: SparkSession, path: str) -> None:
+    spark.range(1).select(F.current_timestamp().alias("seeded_at")).write.mode("overwrite").parquet(f"{path}_seeded")
+
+
+def add_missing_facts(stored: DataFrame, seed: DataFrame, path: str) -> None:
+    """Appends the facts of ``seed`` whose site and time are not stored; their ids follow the largest of both tables.
+
+    Stored facts keep their ids and values, as they came later.
+    """
+    missing = weather_star.with_granularity(seed).join(stored.select(*weather_star.KEY), weather_star.KEY, "left_anti")
+    largest = [t.agg(F.max("weather_id")).first()[0] or 0 for t in (stored, seed)]
+    partitions = int(seed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    added = assign_ids(missing.drop("weather_id"), weather_star.KEY, max(largest) + 1, "weather_id", partitions)
+    by_month = added.select(*FACT_COLUMNS, month_key("date_key").alias("month_key"))
+    materialize(by_month, "seed-facts").repartition("month_key").write.mode("append").partitionBy("month_key").parquet(path)
+
+
 def merge_fact_months(spark: SparkSession, silver: DataFrame, seed: DataFrame, path: str) -> int:
     """Upsert Silver into the stored fact table, reading and rewriting only touched months.
 
     The table is partitioned by ``month_key`` (yyyyMM). Only the months that Silver
     touches are read (partition pruning on a broadcast list of months) and merged; new ids
-    continue after the largest stored id. When no table is stored yet, ``seed`` (the fact
-    table as it stood before this job) is merged whole.
+    continue after the largest stored id. ``seed`` (the fact table as it stood before this job)
+    is taken in once, also if another job has stored facts before.
     """
-    from aerolith.sources.tables import read_or_none
-
     stored = read_or_none(spark, path)
     if stored is None:
         merged = weather_star.load_facts(seed, silver)
-        return write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])
+        changed = write_changed_partitions(merged.withColumn("month_key", month_key("date_key")), path, ["month_key"])
+        _mark_seeded(spark, path)
+        return changed
+    if read_or_none(spark, f"{path}_seeded") is None:
+        add_missing_facts(stored, seed, path)
+        _mark_seeded(spark, path)
+        stored = spark.read.parquet(path)
     months = silver.select((F.year("timestamp") * 100 + F.month("timestamp")).cast("int").alias("month_key")).distinct()
     touched = stored.join(F.broadcast(months), "month_key", "left_semi").drop("month_key")
     start = (stored.agg(F.max("weather_id")).first()[0] or 0) + 1

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +30,10 @@ SNAPSHOT_SCHEMA = T.StructType(
         T.StructField("payload", T.StringType()),
     ]
 )
-RUN_KEY = F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS")
+
+
+def run_key() -> Column:
+    return F.date_format("run_ts", "yyyyMMdd'T'HHmmss.SSSSSS")
 
 
 @dataclass(frozen=True)
@@ -71,8 +74,8 @@ class SnapshotBatch:
         runs = self._land(batch)
         silver = weather_star.snapshot_silver(runs, self.sites).persist()
         try:
-            overwrite_partitions(silver.withColumn("run", RUN_KEY), self.paths.table("silver_snapshots"), ["run"])
-            rejects = weather_star.snapshot_rejects(runs).withColumn("run", RUN_KEY)
+            overwrite_partitions(silver.withColumn("run", run_key()), self.paths.table("silver_snapshots"), ["run"])
+            rejects = weather_star.snapshot_rejects(runs).withColumn("run", run_key())
             overwrite_partitions(rejects, self.paths.table("snapshot_rejects"), ["run"])
             self._extend_calendar(silver)
             self._upsert(self._newest(silver))
@@ -82,7 +85,7 @@ class SnapshotBatch:
     def _land(self, batch: DataFrame) -> DataFrame:
         """Stores the batch's runs; returns all stored runs of the same times."""
         path, columns = self.paths.table("bronze_snapshots"), SNAPSHOT_SCHEMA.fieldNames()
-        runs = batch.select(*columns, RUN_KEY.alias("run"))
+        runs = batch.select(*columns, run_key().alias("run"))
         times = runs.select("run").distinct()
         stored = _read(batch.sparkSession, path)
         if stored is not None:
