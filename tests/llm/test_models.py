@@ -254,3 +254,14 @@ def test_url_copies_with_many_words(spark):
     urls = [long] * 50 + ["http://clean.org/en/1"]
     out = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], ["casino"]).collect()
     assert {r.page_id for r in out if r.verdict == "allow"} == {50}
+
+
+def test_url_rules_combine_any_words_of_a_long_address(spark):
+    # Made-up addresses: "aa" with "zz" is bad, and there are more than a dozen frequent words between them.
+    between = "/".join(f"m{chr(97 + k)}" for k in range(16))
+    urls = [f"http://casino.net/aa/{between}/zz/{k}" for k in range(20)] + [f"http://site.org/{w}/{k}" for k in range(20) for w in ("aa", "zz")]
+    urls.append("http://other.org/aa/zz")
+    out = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), [], ["casino"]).collect()
+    verdicts = {r.page_id: r.verdict for r in out}
+    assert verdicts.pop(len(urls) - 1) == "block"
+    assert all((verdict == "block") == (k < 20) for k, verdict in verdicts.items())
