@@ -4,11 +4,12 @@ A row is late when its event time is more than ``lateness`` before the largest e
 time among rows that arrived strictly earlier. A single ordered window over the whole
 stream would run in one task, so the running maximum is computed in two levels:
 
-1. Rows are range-partitioned by the full arrival order into units of about
-   ``rows_per_unit`` rows. Ranges follow the data, so neither a burst, nor one odd
-   timestamp, nor many rows of one instant makes a large unit. The exclusive running
-   maximum over units is a window over a small table of one row per unit.
-2. Inside a unit, an ordered window gives the running maximum up to the row.
+1. Bounds from a sample cut the full arrival order into units of about ``rows_per_unit``
+   rows. They follow the data, so neither a burst, nor one odd timestamp, nor many rows of
+   one instant makes a large unit. The exclusive running maximum over units is a window
+   over a small table of one row per unit.
+2. Inside a unit, an ordered window gives the running maximum up to the row. Only this
+   step moves whole rows.
 
 Rows sharing the full arrival key are copies of one message and lie in one unit; including
 them in the window frame does not change the late flag, because a row is never more than
@@ -21,23 +22,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from aerolith.session import materialize
+from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_UNIT = 500_000
+SAMPLED_PER_UNIT = 100
+
+
+def place_among(key: Column, bounds: Sequence[Column], first: int = 0) -> Column:
+    """``first`` and the number of ordered ``bounds`` up to ``key``, found by halving."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    below, above = place_among(key, bounds[:half], first), place_among(key, bounds[half + 1 :], first + half + 1)
+    return F.when(key < bounds[half], below).otherwise(above)
 
 
 def with_arrival_units(df: DataFrame, arrival_order: Sequence[str], rows_per_unit: int = DEFAULT_ROWS_PER_UNIT) -> DataFrame:
     """``df`` with ``_unit``: its place among even, consecutive stretches of the arrival order.
 
-    Up to twice ``rows_per_unit`` rows are one unit. More are written once with their unit,
-    since range bounds come from a sample and may differ when they are computed again.
+    Up to twice ``rows_per_unit`` rows are one unit. More are cut at bounds from a sample, of
+    which the driver gets ``SAMPLED_PER_UNIT`` keys a unit. No row moves for that.
     """
     rows = df.count()
     if rows <= 2 * rows_per_unit:
         return df.withColumn("_unit", F.lit(0))
-    ranged = df.repartitionByRange(-(-rows // rows_per_unit), *arrival_order)
-    return materialize(ranged.withColumn("_unit", F.spark_partition_id()), "arrival-units")
+    units = -(-rows // rows_per_unit)
+    # As whole numbers, instants reach the driver and return unchanged in any time zone.
+    instants = {f.name for f in df.schema if f.dataType == T.TimestampType()}
+    key = F.struct(*[(F.unix_micros(c) if c in instants else F.col(c)).alias(c) for c in arrival_order])
+    types = df.select(key.alias("key")).schema["key"].dataType
+    sample = df.select(key.alias("key")).sample(min(1.0, SAMPLED_PER_UNIT * units / rows), seed=1)
+    keys = [r.key for r in sample.orderBy("key").collect()]
+    cuts = [keys[len(keys) * k // units] for k in range(1, units)] if keys else []
+    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(cut, types)]) for cut in cuts]
+    return df.withColumn("_unit", place_among(key, bounds))
 
 
 def flag_late(

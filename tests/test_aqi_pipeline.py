@@ -102,6 +102,12 @@ def test_lateness_units_are_even_and_change_nothing(spark, small, arrivals):
     assert sorted(whole) == sorted(split)
 
 
+def test_no_row_moves_to_be_given_its_unit(spark, small):
+    rows = read_table(spark, small, "aqi_messages")
+    plan = with_arrival_units(rows, aqi.ARRIVAL_ORDER, 50)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "aqi_messages" in plan
+
+
 def test_stream_metrics_balance(spark, odd):
     m = aqi_jobs.stream_metrics(spark, odd).first()
     parts = m.malformed + m.missing_key + m.bad_measure + m.late + m.duplicates + m.silver_rows
