@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -33,6 +33,35 @@ def is_daily_limit(status: int, body: str | None) -> bool:
     return status == 429 and "daily" in text and "limit" in text
 
 
+def send(
+    batches: Iterator[pd.DataFrame], transport: Transport, attempts: int, waits: Sequence[float], sleep: Callable[[float], None], pause: float
+) -> Iterator[pd.DataFrame]:
+    """Each request's response as soon as it is there, so that a task holds one body at a time."""
+    aborted, first = False, True
+    for pdf in batches:
+        for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
+            status, body, outcome, tries = None, None, "aborted", 0
+            if not aborted:
+                if pause and not first:
+                    sleep(pause)
+                outcome, first = "failed", False
+                for tries in range(1, attempts + 1):
+                    try:
+                        status, body = transport(url, json.loads(params))
+                    except Exception as err:  # transport errors count as failed attempts
+                        status, body = None, str(err)
+                    if status == 200:
+                        outcome = "ok"
+                        break
+                    if is_daily_limit(status, body):
+                        outcome, aborted = "aborted", True
+                        break
+                    if tries < attempts:
+                        sleep(waits[min(tries - 1, len(waits) - 1)])
+            row = (rid, url, params, status, tries, outcome, body)
+            yield pd.DataFrame([row], columns=["request_id", "url", "params", "status", "attempts", "outcome", "body"])
+
+
 def fetch(
     requests: DataFrame,
     transport: Transport,
@@ -51,31 +80,8 @@ def fetch(
     never sends a request again. Each task waits ``pause`` seconds between its requests.
     """
 
-    def run(batches):
-        aborted, first = False, True
-        for pdf in batches:
-            out = []
-            for rid, url, params in zip(pdf["request_id"], pdf["url"], pdf["params"]):
-                status, body, outcome, tries = None, None, "aborted", 0
-                if not aborted:
-                    if pause and not first:
-                        sleep(pause)
-                    outcome, first = "failed", False
-                    for tries in range(1, attempts + 1):
-                        try:
-                            status, body = transport(url, json.loads(params))
-                        except Exception as err:  # transport errors count as failed attempts
-                            status, body = None, str(err)
-                        if status == 200:
-                            outcome = "ok"
-                            break
-                        if is_daily_limit(status, body):
-                            outcome, aborted = "aborted", True
-                            break
-                        if tries < attempts:
-                            sleep(waits[min(tries - 1, len(waits) - 1)])
-                out.append((rid, url, params, status, tries, outcome, body))
-            yield pd.DataFrame(out, columns=["request_id", "url", "params", "status", "attempts", "outcome", "body"])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return send(batches, transport, attempts, waits, sleep, pause)
 
     responses = requests.select("request_id", "url", "params").repartition(concurrency).mapInPandas(run, RESPONSE_SCHEMA)
     return materialize(responses, "fetch-responses") if store else responses

@@ -5,6 +5,7 @@ import sys
 import time
 from datetime import datetime
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -181,3 +182,16 @@ def test_different_snapshot_runs_of_one_time(spark, small):
     assert sorted((r.location_id, r.results) for r in rejects) == [(4, 3), (6, 2)]
     together = runs[2].unionByName(runs[3])
     assert sorted((r.location_id, r.results) for r in weather_star.snapshot_rejects(together).collect()) == [(4, 3), (6, 2)]
+
+
+def test_responses_leave_a_task_one_by_one():
+    sent = []
+
+    def transport(url, params):
+        sent.append(params)
+        return 200, "body"
+
+    batch = pd.DataFrame({"request_id": ["a", "b"], "url": "u", "params": ["{}", "{}"]})
+    responses = fetch.send(iter([batch]), transport, attempts=3, waits=[0], sleep=lambda s: None, pause=0)
+    assert len(next(responses)) == len(sent) == 1
+    assert len(next(responses)) == 1 and len(sent) == 2
