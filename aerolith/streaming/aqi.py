@@ -35,7 +35,7 @@ from aerolith.plans import aqi, aqi_reports
 from aerolith.schemas import BRONZE_COLUMNS, MESSAGE_SCHEMA, SILVER_AQI_COLUMNS
 from aerolith.session import ensure_utc, scratch_path
 from aerolith.sources.tables import read_or_none
-from aerolith.streaming.inserts import add_events, add_messages, table_or_empty
+from aerolith.streaming.inserts import CODEC, add_events, add_messages, table_or_empty
 
 STATE_SCHEMA = "batch_id bigint, max_event_time timestamp"
 
@@ -104,6 +104,7 @@ def start_bronze(messages: DataFrame, paths: AqiPaths, available_now: bool = Tru
     writer = (
         aqi.parse_messages(messages)
         .writeStream.format("parquet")
+        .option("compression", CODEC)
         .outputMode("append")
         .option("checkpointLocation", paths.checkpoint("bronze"))
     )
@@ -215,7 +216,8 @@ class GoldBatch:
         stored = table_or_empty(spark, self.paths.table(name), rows.schema)
         if since is not None:
             stored = stored.where(F.col("timestamp_utc") >= F.lit(since).cast("timestamp"))
-        rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(self.paths.table(name))
+        new = rows.join(stored.select(*keys), keys, "left_anti")
+        new.write.mode("append").parquet(self.paths.table(name), compression=CODEC)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ensure_utc(batch.sparkSession)

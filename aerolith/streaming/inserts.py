@@ -15,6 +15,8 @@ from aerolith.plans.aqi import POSITION
 # Stored ids keep their bucket, so this number must not change for a table in use.
 ID_BUCKETS = 64
 STORED_ID = "event_id string, bucket int"
+# Random ids and raw JSON take about half the space of the default codec.
+CODEC = "zstd"
 
 
 def table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -22,7 +24,8 @@ def table_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -
         return spark.read.schema(schema).parquet(path)
     except Exception as err:  # a table that has not been written yet reads as empty
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], schema)
+            # Known to be empty when planned, so that a join with it moves no row.
+            return spark.createDataFrame([], schema).where("false")
         raise
 
 
@@ -36,7 +39,7 @@ def add_messages(rows: DataFrame, path: str) -> None:
         return
     near = table_or_empty(rows.sparkSession, path, rows.schema).where(F.col("offset").between(*span))
     new = rows.dropDuplicates(POSITION).join(near.select(*POSITION), POSITION, "left_anti")
-    new.write.mode("append").parquet(path)
+    new.write.mode("append").parquet(path, compression=CODEC)
 
 
 def with_bucket(rows: DataFrame) -> DataFrame:
@@ -46,7 +49,8 @@ def with_bucket(rows: DataFrame) -> DataFrame:
 def new_events(rows: DataFrame, buckets: list[int], ids_path: str) -> DataFrame:
     """Rows (with their bucket) whose event id is not stored, of which only ``buckets`` are read."""
     stored = table_or_empty(rows.sparkSession, ids_path, STORED_ID).where(F.col("bucket").isin(buckets))
-    return rows.join(stored, ["bucket", "event_id"], "left_anti")
+    # Rows already dealt by event id stay where they are.
+    return rows.join(stored.select("event_id"), "event_id", "left_anti")
 
 
 def add_events(rows: DataFrame, path: str, ids_path: str) -> None:
@@ -62,9 +66,9 @@ def add_events(rows: DataFrame, path: str, ids_path: str) -> None:
         new = new_events(bucketed, touched[0], ids_path).persist()
         times = F.col("timestamp_utc").between(F.lit(touched[1]), F.lit(touched[2]))
         near = table_or_empty(rows.sparkSession, path, rows.schema).where(times).select("event_id")
-        new.join(near, "event_id", "left_anti").select(*rows.columns).write.mode("append").parquet(path)
+        new.join(near, "event_id", "left_anti").select(*rows.columns).write.mode("append").parquet(path, compression=CODEC)
         # One file for each bucket.
         ids = new.select("event_id", "bucket").repartition("bucket")
-        ids.write.mode("append").partitionBy("bucket").parquet(ids_path)
+        ids.write.mode("append").partitionBy("bucket").parquet(ids_path, compression=CODEC)
         new.unpersist()
     bucketed.unpersist()

@@ -98,3 +98,10 @@ def test_rejects_of_the_stream_equal_the_batch(spark, odd):
     got, expected = streams.read_rejects(spark, paths), aqi_jobs.silver_rejects(spark, odd)
     assert got.columns == expected.columns and expected.count() > 0
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_first_events_move_for_no_comparison(spark, small):
+    rows = inserts.with_bucket(spark.read.parquet(f"{small}/aqi_messages.parquet").selectExpr("string(offset) as event_id"))
+    plan = inserts.new_events(rows, [1], scratch_path(spark, "no-ids"))
+    assert plan.count() == rows.count()
+    assert "Join" not in plan._jdf.queryExecution().executedPlan().toString()
