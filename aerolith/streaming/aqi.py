@@ -229,11 +229,11 @@ class GoldBatch:
             self._merge(star.dim_location, "dim_location", ["city", "latitude", "longitude"])
             self._merge(star.dim_date, "dim_date", ["date_key"])
             self._merge(star.dim_source, "dim_source", ["source"])
-            # Silver holds each event id once, so a stored fact for an event of this batch
-            # carries the same event time: only facts from the batch's earliest time on
-            # need checking (pushed to the scan; older files are skipped).
+            # Silver holds each event id once, so the batch repeats none, and a stored fact for
+            # one of its events carries the same event time: only facts from the batch's
+            # earliest time on need checking (pushed to the scan; older files are skipped).
             earliest = silver.agg(F.min("timestamp_utc")).first()[0]
-            self._merge(star.fact.dropDuplicates(["event_id"]), "fact_air_quality", ["event_id"], earliest)
+            self._merge(star.fact, "fact_air_quality", ["event_id"], earliest)
         finally:
             silver.unpersist()
 
