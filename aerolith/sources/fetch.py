@@ -88,12 +88,16 @@ def fetch(
 
 
 def fetch_until_limit(requests: DataFrame, transport: Transport, wave: int = 50, **options) -> DataFrame:
-    """Like ``fetch``, but a daily limit stops the whole job: requests go out in waves of ``wave``,
-    and none follows a wave that met the limit. Requests never sent are 'aborted' after 0 attempts.
+    """Like ``fetch``, but a daily limit stops the whole job: requests go out in waves, and none
+    follows a wave that met the limit. Requests never sent are 'aborted' after 0 attempts.
+
+    The first wave has ``wave`` requests and each later one about twice as many as the one before,
+    so that many requests need few jobs. Within a wave each task stops at the limit by itself.
     """
-    numbered = materialize(requests.select("request_id", "url", "params").withColumn(
-        "wave", F.floor((F.row_number().over(Window.orderBy("request_id")) - 1) / wave)
-    ), "fetch-requests")
+    before = F.row_number().over(Window.orderBy("request_id")) - 1
+    numbered = materialize(
+        requests.select("request_id", "url", "params").withColumn("wave", F.floor(F.log2(before / wave + 1))), "fetch-requests"
+    )
     answers, last = [], numbered.agg(F.max("wave")).first()[0]
     for number in range(0 if last is None else last + 1):
         answers.append(fetch(numbered.where(F.col("wave") == number), transport, **options))

@@ -195,3 +195,12 @@ def test_responses_leave_a_task_one_by_one():
     responses = fetch.send(iter([batch]), transport, attempts=3, waits=[0], sleep=lambda s: None, pause=0)
     assert len(next(responses)) == len(sent) == 1
     assert len(next(responses)) == 1 and len(sent) == 2
+
+
+def test_many_requests_go_out_in_few_waves(spark, monkeypatch):
+    waves, fetched = [], fetch.fetch
+    monkeypatch.setattr(fetch, "fetch", lambda requests, *args, **options: waves.append(requests.count()) or fetched(requests, *args, **options))
+    requests = spark.range(100).selectExpr("string(id) as request_id", "'u' as url", "'{}' as params")
+    answers = fetch.fetch_until_limit(requests, lambda url, params: (200, "body"), wave=10)
+    assert answers.where("outcome = 'ok'").select("request_id").distinct().count() == answers.count() == 100
+    assert sum(waves) == 100 and waves[0] == 10 and len(waves) == 4
