@@ -265,3 +265,22 @@ def test_url_rules_combine_any_words_of_a_long_address(spark):
     verdicts = {r.page_id: r.verdict for r in out}
     assert verdicts.pop(len(urls) - 1) == "block"
     assert all((verdict == "block") == (k < 20) for k, verdict in verdicts.items())
+
+
+def test_language_model_looks_up_little_text_at_once(spark, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def ask(packed, buckets):
+        raise Asked(buckets)
+
+    monkeypatch.setattr(language_model, "ask_chances", ask)
+    monkeypatch.setattr(language_model, "materialize", lambda df, name: df)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        with pytest.raises(Asked) as asked:
+            language_model.score_texts(spark.sql("select id as doc_id, repeat('word ', 2000000) as text from range(5)"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert asked.value.args[0] >= 50_000_000 / (16 << 20)
