@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from aerolith.llm import components as linking
 from aerolith.llm import decontamination, minhash_join, substring_dedup
 from aerolith.llm.components import components
 
@@ -108,3 +109,15 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 130)] + [(7, 7)]
     out = {r.node: r.root for r in components(spark.createDataFrame(edges, "node long, other long"), "root").collect()}
     assert out == {**{k: 10 for k in range(10, 41)}, **{k: 100 for k in range(100, 130)}}
+
+
+def test_plans_of_components_stay_small(spark, monkeypatch):
+    scans, write = [], linking.materialize
+
+    def noted(df, name):
+        scans.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return write(df, name)
+
+    monkeypatch.setattr(linking, "materialize", noted)
+    components(spark.createDataFrame([(k, k + 1) for k in range(9)], "node long, other long"), "root")
+    assert max(scans) <= 24
