@@ -88,3 +88,34 @@ def flag_late(
         .withColumn("watermark", bound)
         .drop("_unit", "_prior_max", "_upto")
     )
+
+
+def split_late(
+    df: DataFrame, event_time: str, arrival_order: Sequence[str], lateness: str = "24 hours", carried_max: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are not late, and all that might have been, flagged as by ``flag_late``.
+
+    Judges like ``flag_late`` but moves few whole rows. The largest event time up to the end of
+    each hour of arrival, a small table, already clears nearly all rows. The others are judged in
+    order, among just the arrival keys and event times that raised the maximum of earlier hours.
+    The first column of ``arrival_order`` is an instant. The flagged rows are persisted, for the
+    caller to release.
+    """
+    hour = F.date_trunc("hour", arrival_order[0])
+    hours = df.groupBy(hour.alias("_hour")).agg(F.max(event_time).alias("_hour_max"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max("_hour_max").over(earlier)
+    carried = carried_max if carried_max is not None else F.lit(None).cast("timestamp")
+    seen = hours.select("_hour", F.greatest(before, carried).alias("_before"), F.greatest(before, carried, "_hour_max").alias("_upto"))
+    # One row for each hour in which anything arrived.
+    known = df.join(F.broadcast(seen), hour.eqNullSafe(F.col("_hour")), "left")
+    open_ = F.coalesce(F.col(event_time) < F.col("_upto") - F.expr(f"INTERVAL {lateness}"), F.lit(False))
+    raising = F.coalesce(F.col(event_time) > F.col("_before"), F.lit(True))
+    needed = [event_time, *arrival_order]
+    judged = known.withColumn("_open", open_)
+    narrow = judged.where(F.col("_open") | raising).select(
+        *[c if c in needed else F.when(F.col("_open"), F.col(c)).alias(c) for c in df.columns], "_open"
+    )
+    flagged = flag_late(narrow, event_time, arrival_order, lateness, carried_max).where("_open").drop("_open").persist()
+    on_time = judged.where("not _open").select(*df.columns).unionByName(flagged.where("not late").select(*df.columns))
+    return on_time, flagged

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from aerolith.functions.airquality import aqi_category, location_key, source_key, utc_date
 from aerolith.functions.calendar import aqi_calendar, date_key
 from aerolith.functions.parse import iso_instant, json_number, json_object, json_text, minute_or_iso_instant
-from aerolith.operators.arrival import DEFAULT_ROWS_PER_UNIT, flag_late
+from aerolith.operators.arrival import DEFAULT_ROWS_PER_UNIT, flag_late, split_late
 from aerolith.operators.dedup import keep_first
 from aerolith.session import materialize
 from aerolith.schemas import (
@@ -145,6 +145,11 @@ def flag_lateness(
     )
 
 
+def split_lateness(valid: DataFrame, carried_max: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """On-time valid rows, and those flagged that might be late; few whole rows move (see ``split_late``)."""
+    return split_late(valid, "timestamp_utc", ARRIVAL_ORDER, ALLOWED_LATENESS, carried_max)
+
+
 def first_arrivals(valid: DataFrame) -> DataFrame:
     """First arrival per event id, classified, envelope kept."""
     first = keep_first(valid, ["event_id"], [F.col(c) for c in ARRIVAL_ORDER])

@@ -144,15 +144,15 @@ class SilverBatch:
         add_messages(aqi.refused(batch), self.paths.rejects)
         carried, slot = self.carried_max(spark, batch_id)
         carried_col = F.lit(carried).cast("timestamp") if carried is not None else None
-        valid = batch.where(aqi.is_valid_event()).drop("value").persist()
-        flagged = aqi.flag_lateness(valid, carried_max=carried_col).persist()
+        # Bronze is columnar: reading a few columns again costs less than keeping whole rows.
+        valid = batch.where(aqi.is_valid_event()).drop("value")
+        on_time, flagged = aqi.split_lateness(valid, carried_col)
         try:
             add_messages(flagged.where("late").drop("late"), self.paths.late)
-            add_events(aqi.silver_candidates(flagged).select(*SILVER_AQI_COLUMNS), self.paths.silver, self.paths.silver_ids)
+            add_events(aqi.first_arrivals(on_time).select(*SILVER_AQI_COLUMNS), self.paths.silver, self.paths.silver_ids)
             batch_max = valid.agg(F.max("timestamp_utc")).first()[0]
         finally:
             flagged.unpersist()
-            valid.unpersist()
         best = max([t for t in (carried, batch_max) if t is not None], default=None)
         (
             spark.createDataFrame([(batch_id, best)], STATE_SCHEMA)

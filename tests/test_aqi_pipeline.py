@@ -2,7 +2,7 @@
 
 import json
 import math
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,3 +246,20 @@ def test_city_summary_matches_duckdb(spark, small):
         assert got[city].readings == n
         assert abs(got[city].avg_aqi - a) <= 0.005 + 1e-9
         assert got[city].max_aqi == m
+
+
+def test_few_rows_are_judged_in_order_for_lateness(spark):
+    # Made-up events, one a minute, of which every 40th is 23 to 27 hours old; each comes twice.
+    start = datetime(2026, 7, 1)
+    rows = [(start + timedelta(minutes=k), 0, k, start + timedelta(minutes=k - (k % 40 == 7) * (1380 + k % 240)), f"e{k}") for k in range(4000)]
+    valid = spark.createDataFrame(rows * 2, "broker_ts timestamp, partition int, offset long, timestamp_utc timestamp, event_id string")
+    for carried in (None, F.lit(start + timedelta(days=2))):
+        whole = aqi.flag_lateness(valid, carried)
+        on_time, flagged = aqi.split_lateness(valid, carried)
+        assert sorted(on_time.collect()) == sorted(whole.where("not late").select(*valid.columns).collect())
+        late = ["event_id", "timestamp_utc", "max_before", "watermark"]
+        assert sorted(flagged.where("late").select(*late).collect()) == sorted(whole.where("late").select(*late).collect())
+        assert flagged.where("late").count() > 0
+        if carried is None:
+            assert flagged.count() <= 200
+        flagged.unpersist()
