@@ -63,12 +63,12 @@ def add_events(rows: DataFrame, path: str, ids_path: str) -> None:
     bucketed = with_bucket(rows).persist()
     touched = bucketed.agg(F.collect_set("bucket"), F.min("timestamp_utc"), F.max("timestamp_utc")).first()
     if touched[0]:
-        new = new_events(bucketed, touched[0], ids_path).persist()
+        # Both writes work this out from the same stored files, as they were before either.
+        new = new_events(bucketed, touched[0], ids_path)
         times = F.col("timestamp_utc").between(F.lit(touched[1]), F.lit(touched[2]))
         near = table_or_empty(rows.sparkSession, path, rows.schema).where(times).select("event_id")
         new.join(near, "event_id", "left_anti").select(*rows.columns).write.mode("append").parquet(path, compression=CODEC)
         # One file for each bucket.
         ids = new.select("event_id", "bucket").repartition("bucket")
         ids.write.mode("append").partitionBy("bucket").parquet(ids_path, compression=CODEC)
-        new.unpersist()
     bucketed.unpersist()
