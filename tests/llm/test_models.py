@@ -284,3 +284,25 @@ def test_language_model_looks_up_little_text_at_once(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert asked.value.args[0] >= 50_000_000 / (16 << 20)
+
+
+def test_counted_contexts_are_seldom_sorted_again(spark, monkeypatch):
+    sorted_again, add_up = [], language_model.add_up
+    monkeypatch.setattr(language_model, "add_up", lambda codes, times: sorted_again.append(len(codes)) or add_up(codes, times))
+    monkeypatch.setattr(language_model, "materialize", lambda df, name: df)
+    tallies = []
+
+    class Packed:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, tally, schema):
+            tallies.append(tally)
+            return spark.createDataFrame([], schema)
+
+    language_model.count_contexts(Packed())
+    text = pa.array(["some words " * 100_000] * 6)
+    row = [pa.array([[True] * 6]), pa.array([text.to_pylist()])]
+    out = list(tallies[0](iter([pa.RecordBatch.from_arrays(row, ["learned", "text"])])))
+    assert sum(b.column("n").to_numpy().sum() for b in out) == 6 * len("some words " * 100_000)
+    assert len(sorted_again) == 1
