@@ -111,11 +111,14 @@ def split_late(
     known = df.join(F.broadcast(seen), hour.eqNullSafe(F.col("_hour")), "left")
     open_ = F.coalesce(F.col(event_time) < F.col("_upto") - F.expr(f"INTERVAL {lateness}"), F.lit(False))
     raising = F.coalesce(F.col(event_time) > F.col("_before"), F.lit(True))
-    needed = [event_time, *arrival_order]
+    needed = list(dict.fromkeys([event_time, *arrival_order]))
     judged = known.withColumn("_open", open_)
-    narrow = judged.where(F.col("_open") | raising).select(
-        *[c if c in needed else F.when(F.col("_open"), F.col(c)).alias(c) for c in df.columns], "_open"
-    )
-    flagged = flag_late(narrow, event_time, arrival_order, lateness, carried_max).where("_open").drop("_open").persist()
+    # One null stands for all other columns of a row that only raises the maximum: sorted and
+    # buffered in memory, a null takes as much space as a number.
+    others = F.when(F.col("_open"), F.struct(*[c for c in df.columns if c not in needed]))
+    narrow = judged.where(F.col("_open") | raising).select(*needed, "_open", others.alias("_others"))
+    flags = flag_late(narrow, event_time, arrival_order, lateness, carried_max).where("_open")
+    whole = [c if c in needed else F.col("_others")[c].alias(c) for c in df.columns]
+    flagged = flags.select(*whole, "max_before", "late", "watermark").persist()
     on_time = judged.where("not _open").select(*df.columns).unionByName(flagged.where("not late").select(*df.columns))
     return on_time, flagged

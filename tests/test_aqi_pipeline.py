@@ -263,3 +263,12 @@ def test_few_rows_are_judged_in_order_for_lateness(spark):
         if carried is None:
             assert flagged.count() <= 200
         flagged.unpersist()
+
+
+def test_rows_that_only_raise_the_maximum_are_narrow(spark, small):
+    messages = spark.read.parquet(f"{small}/aqi_messages.parquet")
+    _, flagged = aqi.split_lateness(aqi.parse_messages(messages).where(aqi.is_valid_event()).drop("value"))
+    plan = flagged._jdf.queryExecution().executedPlan().toString()
+    flagged.unpersist()
+    # Their other columns are one null together, not one each.
+    assert plan.count("CASE WHEN _open#") == 1
