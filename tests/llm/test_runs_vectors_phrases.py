@@ -1,6 +1,7 @@
 """Periodic runs, nearly parallel vectors and phrases against brute force, on made-up rows."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -145,3 +146,18 @@ def test_products_beyond_64_bits(spark):
     a = 10**11 + 7
     row = spark.createDataFrame([(a, a + 1, a + 2)], "a long, l long, r long").selectExpr(f"{phrases.SCORE} as s")
     assert row.first().s == 10**6 * a * a // ((a + 1) * (a + 2))
+
+
+def test_a_partition_adds_up_the_phrases_of_few_texts(spark, monkeypatch):
+    class Planned(Exception):
+        pass
+
+    def plan(rows, name):
+        raise Planned(rows._jdf.queryExecution().analyzed().toString())
+
+    monkeypatch.setattr(phrases, "materialize", plan)
+    texts = spark.range(80).selectExpr("'en' as lang", "repeat('a made-up text. ', 1 << 16) as text")
+    with pytest.raises(Planned) as planned:
+        phrases.count_phrases(texts)
+    partitions = int(re.search(r"RepartitionByExpression \[.*\], (\d+)", str(planned.value))[1])
+    assert 80 / partitions <= 8  # MB, as the memory of a task follows from it
